@@ -20,9 +20,11 @@ from eventlens.sources.feeds import deliveries
 MIN_TOKENS = 7
 
 
-def tokenized(log: DataFrame) -> DataFrame:
-    """Each line once with ``tokens`` and ``n_tokens``."""
-    lines = deliveries(log.select("seq", "line"))
+def tokenized(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each line with ``tokens`` and ``n_tokens``; each delivery once unless ``dedupe`` is off."""
+    lines = log.select("seq", "line")
+    if dedupe:
+        lines = deliveries(lines)
     return lines.withColumn("tokens", split_tokens("line")).withColumn(
         "n_tokens", F.size("tokens").cast("int")
     )
@@ -41,9 +43,9 @@ def log_times(log: DataFrame) -> DataFrame:
     return t.select("seq", text.alias("time_text"), log_time(text).alias("ts"))
 
 
-def classified(log: DataFrame) -> DataFrame:
-    """Each line once with its fields, ``ts`` and ``reason`` (NULL for good lines)."""
-    t = tokenized(log).withColumn("ts", log_time(token("tokens", 3)))
+def classified(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each line with its fields, ``ts`` and ``reason`` (NULL for good lines)."""
+    t = tokenized(log, dedupe).withColumn("ts", log_time(token("tokens", 3)))
     reason = (
         F.when(F.col("n_tokens") < MIN_TOKENS, F.lit("short"))
         .when(F.col("ts").isNull(), F.lit("bad_time"))
@@ -51,9 +53,9 @@ def classified(log: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason)
 
 
-def parsed_requests(log: DataFrame) -> DataFrame:
+def parsed_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Good lines as ``seq, ip, user_id, ts, method, url``."""
-    c = classified(log).filter(F.col("reason").isNull())
+    c = classified(log, dedupe).filter(F.col("reason").isNull())
     return c.select(
         "seq",
         token("tokens", 0).alias("ip"),
