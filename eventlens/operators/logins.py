@@ -119,33 +119,62 @@ _BURST_SCHEMA = T.StructType(
 )
 
 
-def _scan_bursts(within_s: int, min_fails: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["epoch_s", "seq"], kind="stable")
-        ts = pdf["epoch_s"].to_numpy(np.int64)
-        seq = pdf["seq"].to_numpy(np.int64)
-        fail = pdf["is_fail"].to_numpy(bool)
-        user = int(pdf["user_id"].iloc[0])
-        out = []
-        is_open = False
-        deadline = first_i = last_i = count = 0
+class _BurstScan:
+    """The burst state machine over rows sorted by (user, piece, ts, seq), across Arrow batches."""
+
+    def __init__(self, within_s: int, min_fails: int):
+        self.within_s = within_s
+        self.min_fails = min_fails
+        self.group = None
+        self.open = False
+        self.deadline = self.count = 0
+        self.first = self.last = (0, 0)
+        self.out: list[tuple] = []
+
+    def _close(self) -> None:
+        if self.open and self.count >= self.min_fails:
+            self.out.append((self.group[0], self.first[0], self.last[0], self.first[1], self.last[1], self.count))
+        self.open = False
+
+    def feed(self, users, pieces, ts, seq, fail) -> None:
         for i in range(len(ts)):
-            if is_open and ts[i] > deadline:
-                if count >= min_fails:
-                    out.append((user, seq[first_i], seq[last_i], ts[first_i], ts[last_i], count))
-                is_open = False
-            if is_open:
+            g = (int(users[i]), int(pieces[i]))
+            if g != self.group:
+                self._close()
+                self.group = g
+            t, q = int(ts[i]), int(seq[i])
+            if self.open and t > self.deadline:
+                self._close()
+            if self.open:
                 if fail[i]:
-                    count += 1
-                    last_i = i
+                    self.count += 1
+                    self.last = (q, t)
                 else:
-                    is_open = False
+                    self.open = False
             elif fail[i]:
-                is_open, first_i, last_i, count, deadline = True, i, i, 1, ts[i] + within_s
-        if is_open and count >= min_fails:
-            out.append((user, seq[first_i], seq[last_i], ts[first_i], ts[last_i], count))
+                self.open, self.first, self.last, self.count = True, (q, t), (q, t), 1
+                self.deadline = t + self.within_s
+
+    def drain(self) -> pd.DataFrame:
+        out, self.out = self.out, []
         return pd.DataFrame(out, columns=[f.name for f in _BURST_SCHEMA.fields])
 
+
+def _scan_partitions(within_s: int, min_fails: int):
+    def scan(batches):
+        state = _BurstScan(within_s, min_fails)
+        for pdf in batches:
+            state.feed(
+                pdf["user_id"].to_numpy(np.int64),
+                pdf["_piece"].to_numpy(np.int64),
+                pdf["epoch_s"].to_numpy(np.int64),
+                pdf["seq"].to_numpy(np.int64),
+                pdf["is_fail"].to_numpy(bool),
+            )
+            yield state.drain()
+        state._close()
+        yield state.drain()
+
     return scan
 
 
@@ -155,16 +184,23 @@ def login_fail_bursts(logins: DataFrame, within_s: int = 2, min_fails: int = 2)
     A failure with no open burst opens one with deadline ``ts + within_s``;
     failures at or before the deadline join it, a non-failure at or before it
     cancels it, and the first row past it closes it and is scanned afresh.
+
+    A gap longer than ``within_s`` always resets the machine, so each user's
+    rows are cut into pieces at such gaps. Pieces are hash-partitioned, sorted
+    within partitions, and scanned one partition at a time in Arrow batches.
     """
     rows = login_rows(logins)
     w = Window.partitionBy("user_id").orderBy("epoch_s", "seq")
     gap = (F.col("epoch_s") - F.lag("epoch_s").over(w)) > within_s
     pieces = rows.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).withColumn(
-        "_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
     )
-    found = pieces.groupBy("user_id", "_piece").applyInPandas(
-        _scan_bursts(within_s, min_fails), _BURST_SCHEMA
+    ordered = (
+        pieces.select("user_id", "_piece", "epoch_s", "seq", "is_fail")
+        .repartition("user_id", "_piece")
+        .sortWithinPartitions("user_id", "_piece", "epoch_s", "seq")
     )
+    found = ordered.mapInPandas(_scan_partitions(within_s, min_fails), _BURST_SCHEMA)
     return _alerts(found, F.col("first_seq"), F.col("last_seq"), F.col("first_s"), F.col("last_s"), F.col("fail_count"))
 
 
