@@ -76,20 +76,22 @@ def page_view_counts(log: DataFrame, size_s: int = 600, slide_s: int = 5) -> Dat
     return counted.select(F.timestamp_seconds(F.col("end_idx") * slide_s).alias("window_end"), "url", "cnt")
 
 
-def _judged(log: DataFrame) -> DataFrame:
+def judged_requests(log: DataFrame) -> DataFrame:
+    """Page requests with ``epoch_s`` and ``max_s``, the newest request time among earlier seqs."""
     req = _with_epoch(page_requests(log))
     return running_max_before(req, "epoch_s", out="max_s")
 
 
 def late_revision_counts(
-    log: DataFrame, size_s: int = 600, slide_s: int = 5, lateness_s: int = 60
+    log: DataFrame, size_s: int = 600, slide_s: int = 5, lateness_s: int = 60, judged: DataFrame | None = None
 ) -> DataFrame:
     """Final counts when a window accepts rows until the running maximum passes ``end + lateness``.
 
     A request counts in the windows holding it whose end is at least
-    ``max_seen - lateness``. Returns ``window_end, url, cnt``.
+    ``max_seen - lateness``. Returns ``window_end, url, cnt``. ``judged`` may
+    pass in the output of ``judged_requests`` (for example a written table).
     """
-    judged = _judged(log)
+    judged = judged_requests(log) if judged is None else judged
     pane = F.floor(F.col("epoch_s") / slide_s).cast("long")
     open_from = F.ceil((F.col("max_s") - lateness_s) / F.lit(slide_s)).cast("long")
     first = F.greatest(pane + 1, F.coalesce(open_from, pane + 1))
@@ -97,9 +99,11 @@ def late_revision_counts(
     return counted.select(F.timestamp_seconds(F.col("end_idx") * slide_s).alias("window_end"), "url", "cnt")
 
 
-def late_events(log: DataFrame, size_s: int = 600, slide_s: int = 5, lateness_s: int = 60) -> DataFrame:
+def late_events(
+    log: DataFrame, size_s: int = 600, slide_s: int = 5, lateness_s: int = 60, judged: DataFrame | None = None
+) -> DataFrame:
     """Requests late for every window holding them: ``seq, url, ts, max_seen_ts``."""
-    judged = _judged(log)
+    judged = judged_requests(log) if judged is None else judged
     last_end = F.floor(F.col("epoch_s") / slide_s).cast("long") * slide_s + size_s
     return judged.filter(F.col("max_s") > last_end + lateness_s).select(
         "seq", "url", "ts", F.timestamp_seconds("max_s").alias("max_seen_ts")
@@ -107,7 +111,13 @@ def late_events(log: DataFrame, size_s: int = 600, slide_s: int = 5, lateness_s:
 
 
 def hot_pages(
-    log: DataFrame, n: int = 3, size_s: int = 600, slide_s: int = 5, lateness_s: int = 60
+    log: DataFrame,
+    n: int = 3,
+    size_s: int = 600,
+    slide_s: int = 5,
+    lateness_s: int = 60,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``n`` URLs per window end from the late-revised counts: ``window_end, rank, url, cnt``."""
-    return top_n_per_window(late_revision_counts(log, size_s, slide_s, lateness_s), "url", n)
+    counts = late_revision_counts(log, size_s, slide_s, lateness_s, judged)
+    return top_n_per_window(counts, "url", n)

@@ -64,9 +64,14 @@ def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top three pages per window with lateness; quarantine and late rows go to side tables."""
+    """Top three pages per window with lateness; quarantine and late rows go to side tables.
+
+    The requests, judged against the newest earlier time, are written once and
+    both outputs read that table, which also cuts the lineage.
+    """
     log = _log(spark, base_dir)
     run = new_run_dir(spark, "hot_pages")
     write_table(access_log.quarantine(log), os.path.join(run, "quarantine"))
-    write_table(lateness.late_events(log), os.path.join(run, "late_events"))
-    return write_table(lateness.hot_pages(log, 3), os.path.join(run, "ranking"))
+    judged = write_table(lateness.judged_requests(log), os.path.join(run, "judged_requests"))
+    write_table(lateness.late_events(log, judged=judged), os.path.join(run, "late_events"))
+    return write_table(lateness.hot_pages(log, 3, judged=judged), os.path.join(run, "ranking"))
