@@ -7,7 +7,8 @@ A failure is a row whose ``login_state`` is exactly ``fail``; anything else,
 The pair and run detectors look back at most ``within`` seconds, so they run
 per (user, time bucket) with context rows (see ``sequences``). The burst
 detector is a state machine; it is cut at gaps longer than ``within`` (where
-its state always resets) and each piece is scanned in Arrow batches.
+its state always resets) and each piece is scanned in Arrow batches. The
+arrival-order detector finds each row's predecessor across seq buckets.
 """
 
 from __future__ import annotations
@@ -18,10 +19,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.sequences import BUCKET, CONTEXT, with_context
+from eventlens.operators.sequences import (
+    BUCKET,
+    CONTEXT,
+    neighbour_across_buckets,
+    prefix_across_buckets,
+    with_context,
+)
 from eventlens.sources.feeds import deliveries
 
 BUCKET_S = 900
+SEQ_BUCKET = 1 << 16
 ALERT_COLUMNS = ("user_id", "first_seq", "last_seq", "first_fail_ts", "last_fail_ts", "fail_count")
 BURST_TEXT = "login fail in %ds for %d times"
 
@@ -64,18 +72,20 @@ def login_fail_pairs(logins: DataFrame, within_s: int = 2, bucket_s: int = BUCKE
     return _alerts(hits, F.col("p_seq"), F.col("seq"), F.col("p_s"), F.col("epoch_s"), 2)
 
 
-def login_fail_pairs_by_arrival(logins: DataFrame, within_s: int = 2) -> DataFrame:
+def login_fail_pairs_by_arrival(logins: DataFrame, within_s: int = 2, seqs_per_bucket: int = SEQ_BUCKET) -> DataFrame:
     """The pair detector over each user's rows in arrival (``seq``) order.
 
     A later-arriving older failure gives a negative difference and alerts.
+    The predecessor in arrival order can be arbitrarily old, so it is found in
+    two levels over seq buckets (see ``sequences.neighbour_across_buckets``).
     """
-    rows = login_rows(logins)
-    w = Window.partitionBy("user_id").orderBy("seq")
-    scanned = rows.select(
+    rows = login_rows(logins).withColumn("_sb", F.floor(F.col("seq") / seqs_per_bucket).cast("long"))
+    linked = neighbour_across_buckets(rows, ["user_id"], "_sb", ["seq"], ["is_fail", "epoch_s", "seq"], "_p")
+    scanned = linked.select(
         "*",
-        F.lag("is_fail").over(w).alias("p_fail"),
-        F.lag("epoch_s").over(w).alias("p_s"),
-        F.lag("seq").over(w).alias("p_seq"),
+        F.col("_p.is_fail").alias("p_fail"),
+        F.col("_p.epoch_s").alias("p_s"),
+        F.col("_p.seq").alias("p_seq"),
     )
     hits = scanned.filter(
         F.col("is_fail") & F.col("p_fail") & (F.col("epoch_s") - F.col("p_s") <= within_s)
@@ -186,15 +196,16 @@ def login_fail_bursts(logins: DataFrame, within_s: int = 2, min_fails: int = 2)
     cancels it, and the first row past it closes it and is scanned afresh.
 
     A gap longer than ``within_s`` always resets the machine, so each user's
-    rows are cut into pieces at such gaps. Pieces are hash-partitioned, sorted
-    within partitions, and scanned one partition at a time in Arrow batches.
+    rows are cut into pieces at such gaps: gaps are found per (user, time
+    bucket) with context rows, and piece numbers are running sums across
+    buckets. Pieces are hash-partitioned, sorted within partitions, and
+    scanned one partition at a time in Arrow batches.
     """
-    rows = login_rows(logins)
-    w = Window.partitionBy("user_id").orderBy("epoch_s", "seq")
+    rows = with_context(login_rows(logins), "epoch_s", max(BUCKET_S, within_s), back_s=within_s)
+    w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "seq")
     gap = (F.col("epoch_s") - F.lag("epoch_s").over(w)) > within_s
-    pieces = rows.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).withColumn(
-        "_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
-    )
+    flagged = rows.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).filter(~F.col(CONTEXT))
+    pieces = prefix_across_buckets(flagged, ["user_id"], BUCKET, ["epoch_s", "seq"], "_new", "sum", "_piece")
     ordered = (
         pieces.select("user_id", "_piece", "epoch_s", "seq", "is_fail")
         .repartition("user_id", "_piece")
