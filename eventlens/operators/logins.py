@@ -223,3 +223,24 @@ def burst_messages(bursts: DataFrame, within_s: int = 2) -> DataFrame:
         "fail_count",
         F.format_string(BURST_TEXT, F.lit(within_s), F.col("fail_count")).alias("message"),
     )
+
+
+def attack_sources(logins: DataFrame, n: int = 10, size_s: int = 3600) -> DataFrame:
+    """Addresses with the most failed logins per tumbling window, across all accounts.
+
+    Output: ``window_end, rank, ip, failures, accounts`` for the top ``n``
+    addresses, by failures descending, then address.
+    """
+    rows = deliveries(logins.select("seq", "user_id", "ip", "login_state", "epoch_s")).filter(
+        F.col("login_state") == "fail"
+    )
+    end = (F.floor(F.col("epoch_s") / F.lit(size_s)).cast("long") + 1) * F.lit(size_s)
+    per_ip = rows.groupBy(F.timestamp_seconds(end).alias("window_end"), "ip").agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("user_id").alias("accounts")
+    )
+    order = Window.partitionBy("window_end").orderBy(F.col("failures").desc(), F.col("ip"))
+    return (
+        per_ip.withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select("window_end", "rank", "ip", "failures", "accounts")
+    )

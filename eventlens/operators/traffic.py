@@ -177,3 +177,43 @@ def top_categories(behavior: DataFrame, n: int = 3, size_s: int = HOUR) -> DataF
     rows = page_view_rows(behavior, "category_id", "epoch_s")
     counts = tumbling_counts(rows, ["category_id"], "epoch_s", size_s)
     return top_n_per_window(counts, "category_id", n)
+
+
+def conversion_funnel(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
+    """Distinct users per tumbling window who viewed, carted, favourited and bought.
+
+    Exact behaviour values only. Users are reduced to one row per (window,
+    user) with four flags before the per-window count, so a crawler's many
+    rows cost one row. Output: ``window_end, viewers, carters, favouriters, buyers``.
+    """
+    end = (F.floor(F.col("epoch_s") / F.lit(size_s)).cast("long") + 1) * F.lit(size_s)
+    rows = behavior.filter(F.col("behavior").isin("pv", "cart", "fav", "buy")).select(
+        F.timestamp_seconds(end).alias("window_end"), "user_id", "behavior"
+    )
+    per_user = rows.groupBy("window_end", "user_id").agg(
+        *[F.max(F.col("behavior") == b).alias(b) for b in ("pv", "cart", "fav", "buy")]
+    )
+    return per_user.groupBy("window_end").agg(
+        F.count(F.when(F.col("pv"), True)).alias("viewers"),
+        F.count(F.when(F.col("cart"), True)).alias("carters"),
+        F.count(F.when(F.col("fav"), True)).alias("favouriters"),
+        F.count(F.when(F.col("buy"), True)).alias("buyers"),
+    )
+
+
+def hot_items_by_category(
+    behavior: DataFrame, n: int = 5, size_s: int = HOUR, slide_s: int = 5 * MINUTE
+) -> DataFrame:
+    """Top ``n`` items per category and sliding window: ``window_end, category_id, rank, item_id, cnt``.
+
+    The category of an item is fixed, so counts per (category, item) and the
+    rank runs per (window end, category).
+    """
+    rows = page_view_rows(behavior, "category_id", "item_id", "epoch_s")
+    counts = sliding_counts(rows, ["category_id", "item_id"], "epoch_s", size_s, slide_s)
+    order = Window.partitionBy("window_end", "category_id").orderBy(F.col("cnt").desc(), F.col("item_id"))
+    return (
+        counts.withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select("window_end", "category_id", "rank", "item_id", "cnt")
+    )

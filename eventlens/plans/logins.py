@@ -57,3 +57,8 @@ def user_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("t").cast("long").alias("fail_triples"),
         F.sum("c").cast("long").alias("click_warnings"),
     )
+
+
+def login_attack_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten addresses with the most failed logins per hour, with the accounts they hit."""
+    return logins.attack_sources(_logins(spark, base_dir), 10)

@@ -160,3 +160,13 @@ def hourly_traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views, exact visitors and bitmap visitors per hour."""
     return traffic.hourly_traffic_summary(_behavior(spark, base_dir), HOUR)
 
+
+
+def conversion_funnel_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, distinct users who viewed, carted, favourited and bought."""
+    return traffic.conversion_funnel(_behavior(spark, base_dir), HOUR)
+
+
+def hot_items_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most viewed items of each category per sliding hour."""
+    return traffic.hot_items_by_category(_behavior(spark, base_dir), 5, HOUR, 5 * MINUTE)
