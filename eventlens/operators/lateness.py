@@ -19,7 +19,7 @@ from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import interval_counts
 from eventlens.sources.access_log import parsed_requests
 
-SEQS_PER_RANGE = 1 << 20
+SEQS_PER_RANGE = 1 << 16
 MAX_RANGES = 1 << 16
 
 
@@ -30,13 +30,15 @@ def running_max_before(
     out: str = "max_before",
     seqs_per_range: int = SEQS_PER_RANGE,
     max_ranges: int = MAX_RANGES,
+    span_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows with a smaller ``seq`` (NULL if none).
 
     ``df`` must hold each ``seq`` once. One small aggregate finds the seq span
-    to size the ranges.
+    to size the ranges, over ``span_of`` if given (any frame whose seqs cover
+    those of ``df``, such as the unparsed feed, which reads one column).
     """
-    span = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
+    span = (df if span_of is None else span_of).agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
     if span is None or span["lo"] is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
     lo, hi = int(span["lo"]), int(span["hi"])
@@ -79,7 +81,7 @@ def page_view_counts(log: DataFrame, size_s: int = 600, slide_s: int = 5) -> Dat
 def judged_requests(log: DataFrame) -> DataFrame:
     """Page requests with ``epoch_s`` and ``max_s``, the newest request time among earlier seqs."""
     req = _with_epoch(page_requests(log))
-    return running_max_before(req, "epoch_s", out="max_s")
+    return running_max_before(req, "epoch_s", out="max_s", span_of=log.select("seq"))
 
 
 def late_revision_counts(

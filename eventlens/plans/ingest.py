@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import new_run_dir, use_utc
-from eventlens.sources.feeds import EVENT_FEEDS, TIME_COLUMNS, read_table
+from eventlens.sources.feeds import EVENT_FEEDS, TIME_COLUMNS, deliveries, read_table
 from eventlens.sources.sinks import is_committed
 
 
@@ -29,7 +29,7 @@ def land_feed(spark: SparkSession, base_dir: str, name: str, target: str) -> str
     """Write one feed, each seq once, partitioned by ``day``; skipped if already landed."""
     path = os.path.join(target, name)
     if not is_committed(spark, path):
-        rows = read_table(spark, base_dir, name).dropDuplicates(["seq"]).withColumn("day", event_day(name))
+        rows = deliveries(read_table(spark, base_dir, name)).withColumn("day", event_day(name))
         rows.sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(path)
     return path
 

@@ -20,14 +20,23 @@ from eventlens.sources.feeds import deliveries
 MIN_TOKENS = 7
 
 
+def _computed_once(df: DataFrame, **cols) -> DataFrame:
+    """Add columns through a one-row generator, so later filters cannot re-inline them.
+
+    Filters are pushed below projections by substituting the projected
+    expressions; for the tokens of a line that would split it again in every
+    predicate that reads a token.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in cols.items()]))))
+
+
 def tokenized(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each line with ``tokens`` and ``n_tokens``; each delivery once unless ``dedupe`` is off."""
     lines = log.select("seq", "line")
     if dedupe:
         lines = deliveries(lines)
-    return lines.withColumn("tokens", split_tokens("line")).withColumn(
-        "n_tokens", F.size("tokens").cast("int")
-    )
+    with_tokens = _computed_once(lines, tokens=split_tokens("line"))
+    return with_tokens.withColumn("n_tokens", F.size("tokens").cast("int"))
 
 
 def split_fields(log: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def log_times(log: DataFrame) -> DataFrame:
 
 def classified(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each line with its fields, ``ts`` and ``reason`` (NULL for good lines)."""
-    t = tokenized(log, dedupe).withColumn("ts", log_time(token("tokens", 3)))
+    t = _computed_once(tokenized(log, dedupe), ts=log_time(token("tokens", 3)))
     reason = (
         F.when(F.col("n_tokens") < MIN_TOKENS, F.lit("short"))
         .when(F.col("ts").isNull(), F.lit("bad_time"))

@@ -3,8 +3,8 @@
 Each feed carries ``seq``, its arrival position; a replayed delivery repeats a
 row with the same ``seq`` and equal values. Loaders read the parquet tables of a
 folder and add ``ts``, the event time. Operators filter and project first and
-drop replays by ``seq`` after that, so the replay shuffle carries only the
-columns a job needs.
+drop replays after that, so the replay shuffle carries only the columns a job
+needs.
 """
 
 from __future__ import annotations
@@ -126,6 +126,12 @@ def load_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
-def deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per delivery: replayed copies share ``seq`` and all values."""
-    return df.dropDuplicates([key])
+def deliveries(df: DataFrame) -> DataFrame:
+    """One row per delivery.
+
+    A replayed copy repeats every value of its row, so removing equal rows over
+    the projected columns (which include ``seq``) removes exactly the replays.
+    Grouping on all columns runs as a hash aggregate even for text columns,
+    where keeping the first value of a column would need a sort.
+    """
+    return df.dropDuplicates()
