@@ -1,6 +1,6 @@
 """Text-file sources: lines with their positions, delimited records, training rows.
 
-``read_lines`` numbers lines 0, 1, ... over the files in path order without
+``read_lines`` numbers lines 0, 1, ... over the files in path-name order without
 sending lines through Python or one task. The text source reads each file in
 splits; a line's number is its rank inside its split plus the lines of all
 earlier splits. Ranks come from a window per split (a split is at most
@@ -46,7 +46,7 @@ RECEIPT_LAYOUT = (("tx_id", "string"), ("pay_channel", "string"), ("epoch_s", "e
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """One row per line: ``pos`` (0-based over the files in path order) and ``line``.
+    """One row per line: ``pos`` (0-based over the files sorted by path) and ``line``.
 
     Empty lines are kept as ''; text is unchanged.
     """
@@ -97,7 +97,7 @@ def parse_delimited(
     as a whole number in range. Returns ``(rows, bad)``; ``bad`` has
     ``pos, line``.
     """
-    fields = lines.withColumn("_f", split_fields("line", sep))
+    fields = lines.select("*", F.inline(F.array(F.struct(split_fields("line", sep).alias("_f")))))
     typed = [
         _typed(F.get(F.col("_f"), i), kind).alias(name) for i, (name, kind) in enumerate(layout)
     ]
@@ -131,7 +131,9 @@ def read_points(spark: SparkSession, paths: Sequence[str] | str) -> tuple[DataFr
     A line without exactly two fields, or with an empty or non-numeric field,
     is bad. Repeated lines are kept.
     """
-    lines = read_lines(spark, paths).withColumn("_f", split_fields("line", ","))
+    lines = read_lines(spark, paths).select(
+        "*", F.inline(F.array(F.struct(split_fields("line", ",").alias("_f"))))
+    )
     x = _typed(F.get(F.col("_f"), 0), "double")
     y = _typed(F.get(F.col("_f"), 1), "double")
     good = F.coalesce((F.size("_f") == 2) & x.isNotNull() & y.isNotNull(), F.lit(False))
