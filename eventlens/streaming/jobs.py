@@ -216,7 +216,10 @@ _LOGIN_STATE = T.StructType(
 )
 
 
-def _login_detector(times: int, within_s: int):
+def _login_detector(times: int, within_s: int, inclusive: bool = False):
+    def close_enough(span: int) -> bool:
+        return span <= within_s if inclusive else span < within_s
+
     def detect(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = int(key[0])
         if state.exists:
@@ -241,7 +244,7 @@ def _login_detector(times: int, within_s: int):
             if is_old[i]:
                 continue
             j = i - times + 1
-            if f[j : i + 1].all() and s[i] - s[j] < within_s:
+            if f[j : i + 1].all() and close_enough(int(s[i] - s[j])):
                 out.append((user, int(q[j]), int(q[i]), int(s[j]), int(s[i]), times))
         context = final.tail(times - 1)
         keep = pd.concat([context, pending], ignore_index=True)
@@ -258,14 +261,8 @@ def _login_detector(times: int, within_s: int):
     return detect
 
 
-def login_alerts_stream(logins: DataFrame, times: int = 3, within_s: int = 5, delay: str = SAFE_DELAY) -> DataFrame:
-    """Runs of ``times`` adjacent failures spanning under ``within_s``, per user, on a stream.
-
-    Rows are held per user until the watermark passes them, then scanned in
-    ``(ts, seq)`` order with the last ``times - 1`` released rows as context.
-    Output: the batch detector's alert columns.
-    """
-    rows = (
+def _login_rows(logins: DataFrame, delay: str) -> DataFrame:
+    return (
         logins.select(
             "seq",
             "user_id",
@@ -276,9 +273,9 @@ def login_alerts_stream(logins: DataFrame, times: int = 3, within_s: int = 5, de
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["seq"])
     )
-    found = rows.groupBy("user_id").applyInPandasWithState(
-        _login_detector(times, within_s), _ALERT_SCHEMA, _LOGIN_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+
+def _alert_columns(found: DataFrame) -> DataFrame:
     return found.select(
         "user_id",
         "first_seq",
@@ -289,6 +286,118 @@ def login_alerts_stream(logins: DataFrame, times: int = 3, within_s: int = 5, de
     )
 
 
+def login_pairs_stream(logins: DataFrame, within_s: int = 2, delay: str = SAFE_DELAY) -> DataFrame:
+    """Two adjacent failures at most ``within_s`` apart (inclusive), per user, on a stream."""
+    found = _login_rows(logins, delay).groupBy("user_id").applyInPandasWithState(
+        _login_detector(2, within_s, inclusive=True),
+        _ALERT_SCHEMA,
+        _LOGIN_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return _alert_columns(found)
+
+
+_BURST_STATE = T.StructType(
+    [
+        T.StructField("seq", T.ArrayType(T.LongType())),
+        T.StructField("s", T.ArrayType(T.LongType())),
+        T.StructField("fail", T.ArrayType(T.BooleanType())),
+        T.StructField("open", T.BooleanType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("first_s", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("last_s", T.LongType()),
+        T.StructField("count", T.IntegerType()),
+    ]
+)
+
+
+def _burst_detector(within_s: int, min_fails: int):
+    def detect(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = int(key[0])
+        parts = [b[["seq", "epoch_s", "is_fail"]] for b in batches]
+        is_open, first, last, count = False, (0, 0), (0, 0), 0
+        if state.exists:
+            seq_l, s_l, fail_l, is_open, fq, fs, lq, ls, count = state.get
+            first, last = (fq, fs), (lq, ls)
+            parts.insert(0, pd.DataFrame({"seq": list(seq_l), "epoch_s": list(s_l), "is_fail": list(fail_l)}))
+        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"seq": [], "epoch_s": [], "is_fail": []})
+        rows = rows.astype({"seq": "int64", "epoch_s": "int64", "is_fail": "bool"})
+        rows = rows.drop_duplicates("seq").sort_values(["epoch_s", "seq"], kind="stable")
+        wm_s = state.getCurrentWatermarkMs() // 1000
+        ready, pending = rows[rows["epoch_s"] <= wm_s], rows[rows["epoch_s"] > wm_s]
+        out = []
+
+        def close():
+            if count >= min_fails:
+                out.append((user, first[0], last[0], first[1], last[1], count))
+
+        for q, t, fail in zip(ready["seq"].tolist(), ready["epoch_s"].tolist(), ready["is_fail"].tolist()):
+            if is_open and t > first[1] + within_s:
+                close()
+                is_open = False
+            if is_open:
+                if fail:
+                    count, last = count + 1, (q, t)
+                else:
+                    is_open = False
+            elif fail:
+                is_open, first, last, count = True, (q, t), (q, t), 1
+        if is_open and first[1] + within_s <= wm_s:
+            close()
+            is_open = False
+        if len(pending) or is_open:
+            state.update(
+                (
+                    pending["seq"].tolist(),
+                    pending["epoch_s"].tolist(),
+                    pending["is_fail"].tolist(),
+                    is_open,
+                    first[0],
+                    first[1],
+                    last[0],
+                    last[1],
+                    count,
+                )
+            )
+            wake = [int(pending["epoch_s"].min())] if len(pending) else []
+            if is_open:
+                wake.append(first[1] + within_s)
+            state.setTimeoutTimestamp(min(wake) * 1000)
+        else:
+            state.remove()
+        yield pd.DataFrame(out, columns=[fld.name for fld in _ALERT_SCHEMA.fields])
+
+    return detect
+
+
+def login_bursts_stream(logins: DataFrame, within_s: int = 2, min_fails: int = 2, delay: str = SAFE_DELAY) -> DataFrame:
+    """Failure bursts per user on a stream, with the batch burst rules.
+
+    Rows are released in ``(ts, seq)`` order once the watermark passes them; an
+    open burst is closed by the first released row past its deadline, or when
+    the watermark passes the deadline.
+    """
+    found = _login_rows(logins, delay).groupBy("user_id").applyInPandasWithState(
+        _burst_detector(within_s, min_fails), _ALERT_SCHEMA, _BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return _alert_columns(found)
+
+
+def login_alerts_stream(logins: DataFrame, times: int = 3, within_s: int = 5, delay: str = SAFE_DELAY) -> DataFrame:
+    """Runs of ``times`` adjacent failures spanning under ``within_s``, per user, on a stream.
+
+    Rows are held per user until the watermark passes them, then scanned in
+    ``(ts, seq)`` order with the last ``times - 1`` released rows as context.
+    Output: the batch detector's alert columns.
+    """
+    found = _login_rows(logins, delay).groupBy("user_id").applyInPandasWithState(
+        _login_detector(times, within_s), _ALERT_SCHEMA, _LOGIN_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return _alert_columns(found)
+
+
 _TIMEOUT_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
