@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.filters import valid_payments
+from eventlens.operators.sequences import BUCKET, CONTEXT, prefix_across_buckets, with_context
 from eventlens.sources.feeds import deliveries
 
 JOIN_BUCKET_S = 3600
+RECONCILE_BUCKET_S = 3600
 
 
 def payment_rows(orders: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def interval_join(
     )
 
 
-def reconcile(pays: DataFrame, receipts: DataFrame, wait_s: int = 5) -> DataFrame:
+def reconcile(pays: DataFrame, receipts: DataFrame, wait_s: int = 5, bucket_s: int = RECONCILE_BUCKET_S) -> DataFrame:
     """One-to-one matching of payments and receipts per tx_id.
 
     Events of a tx_id are scanned by time, payments before receipts at equal
@@ -74,6 +76,8 @@ def reconcile(pays: DataFrame, receipts: DataFrame, wait_s: int = 5) -> DataFram
     matches its predecessor exactly when they qualify and the predecessor did
     not itself match; within a run of qualifying neighbours, matches alternate,
     which window functions compute from each event's position in its run.
+    Runs never span a gap longer than ``wait_s``, so the windows run per
+    (tx_id, piece between such gaps), and a busy tx_id is spread over pieces.
 
     Returns ``status, tx_id, pay_seq, receipt_seq, pay_ts, receipt_ts`` with
     status ``matched``, ``unmatched_pay`` or ``unmatched_receipt``.
@@ -85,7 +89,16 @@ def reconcile(pays: DataFrame, receipts: DataFrame, wait_s: int = 5) -> DataFram
             "tx_id", F.lit(1).alias("side"), F.col("receipt_seq").alias("seq"), F.col("receipt_s").alias("s")
         )
     )
-    w = Window.partitionBy("tx_id").orderBy("s", "side", "seq")
+    order = ["s", "side", "seq"]
+    # A gap longer than the wait expires whatever waits, so the scan restarts there:
+    # cut each tx_id into pieces at such gaps, found per hour bucket with context rows.
+    framed = with_context(events, "s", max(bucket_s, wait_s), back_s=wait_s)
+    near = Window.partitionBy("tx_id", BUCKET).orderBy(*order)
+    gap = F.col("s") - F.lag("s").over(near) > wait_s
+    flagged = framed.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).filter(~F.col(CONTEXT))
+    pieces = prefix_across_buckets(flagged, ["tx_id"], BUCKET, order, "_new", "sum", "_piece")
+    events = pieces.select("tx_id", "side", "seq", "s", "_piece")
+    w = Window.partitionBy("tx_id", "_piece").orderBy(*order)
     qualifies = (
         (F.lag("side").over(w) != F.col("side")) & (F.col("s") - F.lag("s").over(w) <= wait_s)
     )
