@@ -45,17 +45,18 @@ def running_max_before(
     ranges = max(1, min(max_ranges, (hi - lo) // seqs_per_range + 1))
     width = (hi - lo) // ranges + 1
     ranged = df.withColumn("_range", ((F.col(seq) - F.lit(lo)) / F.lit(width)).cast("long"))
-    per_range = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
+    within = Window.partitionBy("_range").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("_within", F.max(value).over(within))
+    # The scan is already partitioned by range, so the per-range maxima need no second shuffle of the rows.
+    per_range = scanned.groupBy("_range").agg(F.max(value).alias("_range_max"))
     prior = per_range.select(
         "_range",
         F.max("_range_max").over(
             Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         ).alias("_prior"),
     )
-    within = Window.partitionBy("_range").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ranged.join(F.broadcast(prior), "_range")
-        .withColumn("_within", F.max(value).over(within))
+        scanned.join(F.broadcast(prior), "_range", "left")
         .withColumn(out, F.greatest("_within", "_prior"))
         .drop("_range", "_within", "_prior")
     )
