@@ -203,32 +203,31 @@ def _replacements(values: DataFrame, key: bytes) -> DataFrame:
         attempt += 1
 
 
-def _replaced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts, counts = [], []
-        for text, pairs in zip(batch["text"], batch["pairs"], strict=True):
-            spans = entities(text) if pairs is not None and len(pairs) else []
-            known = {(p["kind"], p["value"]): p["surrogate"] for p in pairs} if spans else {}
-            out, at = [], 0
-            for start, end, kind, value in spans:
-                out += text[at:start], known[kind, value]
-                at = end
-            texts.append("".join(out) + text[at:] if spans else text)
-            counts.append(len(spans))
-        yield batch.drop(columns=["text", "pairs"]).assign(text=texts, n_entities=counts)
+def _replaced(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    """Texts with their entities replaced; ``found`` has each text's kinds, values and surrogates."""
+    rows = []
+    for text, pairs in zip(texts, found, strict=True):
+        spans = [] if pairs is None else entities(text)
+        known = {(p["kind"], p["value"]): p["surrogate"] for p in pairs} if spans else {}
+        out, at = [], 0
+        for start, end, kind, value in spans:
+            out += text[at:start], known[kind, value]
+            at = end
+        rows.append(("".join(out) + text[at:] if spans else text, len(spans)))
+    return pd.DataFrame(rows, columns=["text", "n_entities"])
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """``doc_id, text, n_entities`` of every document, with personal data replaced.
+    """``docs`` with personal data replaced in ``text``, and ``n_entities``, how often.
 
     Finds e-mail addresses, phone numbers, IP addresses, card numbers, secrets
     and titled names. Texts without them stay as they are, null and empty ones
-    included. Repeated rows are all returned; so are rows without an id, whose
-    texts are replaced like the others. ``key`` must be kept secret; the same
-    key and corpus give the same surrogates.
+    included. Other columns stay, but for one already named ``n_entities``.
+    Repeated rows and rows without an id are treated like any other. ``key`` must
+    be kept secret; the same key and corpus give the same surrogates.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = keep(docs.mapInPandas(_found, "doc_id long, kind string, value string"), "entities")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    found = keep(docs.select(doc_id, "text").mapInPandas(_found, "doc_id long, kind string, value string"), "entities")
     replacements = _replacements(found.select("kind", "value").distinct(), key)
     per_document = (
         found.distinct()
@@ -236,9 +235,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("pairs"))
     )
-    return docs.join(per_document, docs["doc_id"].eqNullSafe(per_document["doc_id"]), "left").select(
-        docs["doc_id"], "text", "pairs"
-    ).mapInPandas(_replaced, "doc_id long, text string, n_entities int")
+    joined = docs.join(per_document, docs["doc_id"].cast("long").eqNullSafe(per_document["doc_id"]), "left")
+    others = [docs[c] for c in docs.columns if c not in ("text", "n_entities")]
+    replaced = F.pandas_udf(_replaced, "text string, n_entities int")
+    new = replaced(docs["text"], per_document["pairs"]).alias("new")
+    return joined.select(*others, new).select(*[c for c in docs.columns if c not in ("text", "n_entities")], "new.*")
 
 
 def documents_without_personal_data(spark: SparkSession, base_dir: str, key: bytes = b"documents") -> DataFrame:

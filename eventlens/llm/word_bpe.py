@@ -24,6 +24,7 @@ from math import inf
 from uuid import uuid4
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -208,7 +209,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True
                 ids, decoded = encoder.encode(text)
                 n = ids.count(" ") + 1 if ids else 0
                 digests = (hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in (ids, decoded))
-                rows.append((doc_id, n, *digests, *([[int(i) for i in ids.split()]] if with_ids else [])))
+                rows.append((doc_id, n, *digests, *([np.fromstring(ids, np.int32, sep=" ")] if with_ids else [])))
             columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["token_ids"] if with_ids else [])]
             yield pd.DataFrame(rows, columns=columns)
 
