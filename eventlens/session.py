@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,7 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so that every
-    executor sees them and lineage can be cut by a written table.
+    executor sees them and lineage can be cut by a written table. A local session
+    without the setting gets a temporary folder; on a cluster it must be set.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -32,6 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             value = spark.sparkContext.getCheckpointDir()
         except Exception:
             value = None
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        # One machine runs everything, so its own temporary folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
