@@ -17,32 +17,26 @@ from eventlens.llm.decontaminate import benchmark_matches
 from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.quality import judge_documents
 from eventlens.llm.surrogates import replace_personal_data
-from eventlens.llm.tables import keep, read
+from eventlens.llm.tables import by_id, keep, read
 from eventlens.llm.word_bpe import encode_documents
 
 #: Similarity from which two documents count as copies.
 COPY_SIMILARITY = 0.8
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``."""
-    ids = keep(dropped.select(F.col("doc_id").alias("dropped_doc_id")).distinct(), "dropped-documents")
-    return docs.join(ids, docs["doc_id"] == ids["dropped_doc_id"], "left_anti")
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_documents(docs, read(spark, sf_dir, "labels")).where("NOT kept"))
+    return by_id(docs, judge_documents(docs, read(spark, sf_dir, "labels")).where("NOT kept"), "left_anti")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of copies and near copies."""
-    return _without(docs, near_duplicates(docs, COPY_SIMILARITY).where("NOT kept"))
+    return by_id(docs, near_duplicates(docs, COPY_SIMILARITY).where("NOT kept"), "left_anti")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return _without(docs, benchmark_matches(docs, read(spark, sf_dir, "benchmark")))
+    return by_id(docs, benchmark_matches(docs, read(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

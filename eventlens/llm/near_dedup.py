@@ -17,8 +17,9 @@ to exact:
 Crowded keys, where many documents share text, never produce all their pairs.
 A shingle that no other crowded document has cannot be shared, so a document
 with too many of those is provably unlinked and leaves. The others are compared
-with the least edited document of their key, and then only with documents that
-are still in another component. Nothing is capped or sampled.
+with the least edited document of their key. What is still in several
+components after that is compared block by block on full sets. Nothing is capped
+or sampled.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.tables import keep, read
+from eventlens.llm.tables import by_id, keep, read
 from eventlens.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -41,6 +42,8 @@ ROWS_PER_BAND = 5
 BANDS = REGISTERS // ROWS_PER_BAND
 #: Keys with more documents than this are crowded.
 CROWDED = 16
+#: Documents compared at once with as many others.
+BLOCK_DOCS = 256
 #: Standard errors below the threshold at which an estimate rules a pair out.
 MARGIN = 5.0
 
@@ -182,9 +185,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, threshold
         .mapInPandas(_likely(threshold), "a long, b long"),
         "likely-pairs",
     )
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = keep(
-        docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(width), "doc_id long, shingles array<long>"),
+        by_id(docs, wanted).mapInPandas(_sets(width), "doc_id long, shingles array<long>"),
         "shingle-sets",
     ).dropDuplicates(["doc_id"])
     both = F.size(F.array_intersect("sa", "sb"))
@@ -198,11 +201,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, threshold
     )
 
 
-def _pairs_within(members: DataFrame, condition: str) -> DataFrame:
-    """Distinct pairs of documents that share a key and meet ``condition`` on a and b."""
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """Distinct pairs of documents that share a key; keys must not be crowded."""
     left, right = members.alias("a"), members.alias("b")
     return (
-        left.join(right, F.expr(f"a.key = b.key AND a.doc_id < b.doc_id AND {condition}"))
+        left.join(right, F.expr("a.key = b.key AND a.doc_id < b.doc_id"))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .distinct()
     )
@@ -237,7 +240,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, width: int = SHING
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = keep(rows.join(shared, "key"), "shared-keys")
     links = _confirmed(
-        _pairs_within(members.where(F.col("n") <= CROWDED), "true"), docs, sketches, threshold, width
+        _pairs_within(members.where(F.col("n") <= CROWDED)), docs, sketches, threshold, width
     )
     links = _crowded_links(members.where(F.col("n") > CROWDED), links, docs, sketches, threshold, width)
 
@@ -257,15 +260,13 @@ def _crowded_links(
     if ids.isEmpty():
         return links
     shingles = (
-        docs.join(ids, "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInPandas(_sets(width), "doc_id long, shingles array<long>")
+        by_id(docs, ids).mapInPandas(_sets(width), "doc_id long, shingles array<long>")
         .select("doc_id", F.explode("shingles").alias("shingle"))
     )
     alone = (
         shingles.groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-        .where("n = 1")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .where("doc_id = last")
         .groupBy("doc_id")
         .agg(F.count("*").alias("alone"))
     )
@@ -292,11 +293,48 @@ def _crowded_links(
     placed = members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = keep(placed.join(split.select("key"), "key", "left_semi"), "split-keys")
-    reach = (
-        f"a.component <> b.component AND least(a.n_shingles - a.alone, b.n_shingles - b.alone) "
-        f">= {threshold} * greatest(a.n_shingles + b.alone, b.n_shingles + a.alone) - 1e-9"
+    groups = connected_components(
+        placed.join(placed.groupBy("key").agg(F.min("doc_id").alias("low_doc")), "key"), "doc_id", "low_doc"
     )
-    return links.unionByName(_confirmed(_pairs_within(placed, reach), docs, sketches, threshold, width))
+    apart = placed.select("doc_id", "component").distinct().join(groups.toDF("doc_id", "group"), "doc_id")
+    sets = by_id(docs, apart).mapInPandas(_sets(width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    return links.unionByName(_links_by_block(apart.join(sets, "doc_id"), threshold))
+
+
+def _links_by_block(docs: DataFrame, threshold: float) -> DataFrame:
+    """Links between documents of one ``group`` but different ``component``, from full shingle sets.
+
+    A group is dealt into blocks of about 256 documents, and each pair of
+    blocks is compared at once: rows grow with documents times blocks, and a
+    task holds two blocks. One link is returned per pair of components.
+    """
+    blocks = docs.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    dealt = (
+        docs.join(blocks, "group")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("group", "low", "high", "doc_id", "component", "shingles")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["shingles"].map(len).to_numpy()
+        values, places = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True)
+        owners = np.repeat(np.arange(len(rows)), sizes)
+        shared = np.zeros((len(rows), len(rows)), np.float32)
+        for start in range(0, len(values), 8192):
+            here = (places >= start) & (places < start + 8192)
+            holds = np.zeros((len(rows), 8192), np.float32)
+            holds[owners[here], places[here] - start] = 1
+            shared += holds @ holds.T
+        component = rows["component"].to_numpy()
+        linked = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared) - 1e-6
+        a, b = np.nonzero(linked & (component[:, None] < component[None, :]))
+        ids = rows["doc_id"].to_numpy()
+        found = pd.DataFrame({"a": ids[a], "b": ids[b], "ca": component[a], "cb": component[b]})
+        return found.drop_duplicates(["ca", "cb"])[["a", "b"]]
+
+    return keep(dealt.groupBy("group", "low", "high").applyInPandas(compare, "a long, b long"), "links")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

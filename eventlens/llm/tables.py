@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import new_run_dir
 from eventlens.sources.sinks import write_table
 
+#: Ids sent to every executor at most, about 32 MB in memory.
+BROADCAST_IDS = 1_000_000
+
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One parquet table of a folder; any path that Spark can read."""
@@ -20,3 +24,14 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     an executor is lost.
     """
     return write_table(df, new_run_dir(df.sparkSession, job))
+
+
+def by_id(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``docs`` with the ids in ``ids`` (``left_semi``) or without them (``left_anti``).
+
+    The ids are counted first. Few enough of them go to the documents; with
+    more, both sides are shuffled. The rows are the same.
+    """
+    ids = keep(ids.select(F.col("doc_id").alias("listed_id")).distinct(), "listed-ids")
+    listed = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return docs.join(listed, docs["doc_id"] == listed["listed_id"], how)
