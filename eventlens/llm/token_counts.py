@@ -37,8 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, limit: in
 
     Counts are those of the tokenizer library for the whole text, without added
     special tokens. A null text counts as empty, the only normalisation that
-    leaves every count as it is. Repeated rows are all returned and counted
-    once. ``cache_dir`` lies in storage that all executors share; each run adds
+    leaves every count as it is. Repeated rows are all returned. ``cache_dir`` lies in storage that all executors share; each run adds
     a folder of its own, so a repeated or parallel run does no harm.
     """
     spark = docs.sparkSession
