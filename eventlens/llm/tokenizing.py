@@ -2,25 +2,53 @@
 
 A byte-level vocabulary that splits like GPT-2's never joins text across the
 point where white space begins. So a text can be cut before single blanks, and
-each piece gives the same ids wherever it stands. Pieces repeat a lot: the
-library encodes each once, and a worker remembers the result.
+each piece gives the same ids wherever it stands. Pieces repeat a lot: each is
+encoded once, and a worker remembers the result.
+
+New pieces of Latin text are encoded from the file's vocabulary as byte ranks,
+which gives the same ids in less than half the time. Everything else goes to the
+tokenizer library itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Callable
 from uuid import uuid4
 
 import numpy as np
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from eventlens.llm.word_bpe import byte_symbols, is_plain
+
 #: Pieces remembered by a Python worker.
 MEMO = 500_000
 _UNEVEN_BLANKS = re.compile(r"^ |\s\s")
 
 
+#: How a byte-level tokenizer file without a pattern of its own splits text.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _as_ranks(tokenizer_json: str) -> tiktoken.Encoding | None:
+    """The vocabulary as byte ranks, if its ids rise with its merges and nothing rewrites the text."""
+    spec = json.loads(tokenizer_json)
+    vocab, split = spec["model"]["vocab"], spec["pre_tokenizer"] or {}
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+    plain = plain and all(t["content"].startswith("<|") for t in spec["added_tokens"])
+    if not plain or spec["normalizer"] or spec["post_processor"] or merged != sorted(merged):
+        return None
+    special = {t["content"] for t in spec["added_tokens"]}
+    value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(value[c] for c in token): number for token, number in vocab.items() if token not in special}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer file; special strings in a text count as special tokens."""
 
@@ -28,6 +56,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ranks = _as_ranks(tokenizer_json)
         self._memo: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -44,7 +73,11 @@ class PieceEncoder:
         found = list(map(self._memo.get, pieces))
         if None in found:
             new = list({piece for piece, ids in zip(pieces, found, strict=True) if ids is None})
-            self._memo.update(zip(new, self._encode([f" {piece}" for piece in new]), strict=True))
+            latin = [piece for piece in new if "<|" not in piece and is_plain(piece)] if self._ranks else []
+            for piece in latin:
+                self._memo[piece] = array("I", self._ranks.encode_ordinary(f" {piece}")).tobytes()
+            other = [piece for piece in new if piece not in self._memo]
+            self._memo.update(zip(other, self._encode([f" {piece}" for piece in other]), strict=True))
             found = map(self._memo.__getitem__, pieces)
         return self._encode([first])[0] + b"".join(found)
 
