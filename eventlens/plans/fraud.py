@@ -64,5 +64,3 @@ def window_end_label(spark: SparkSession, base_dir: str) -> DataFrame:
         label("window_end", 8 * HOUR).alias("label_local"),
         "clicks",
     )
-
-__all__ = ["F"]

@@ -8,6 +8,7 @@ Spark's commit protocol publishes a table only when its write commits.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import new_run_dir, use_utc
 from eventlens.sources.feeds import EVENT_FEEDS, TIME_COLUMNS, deliveries, read_table
-from eventlens.sources.sinks import is_committed
+from eventlens.sources.sinks import committed_attempt
 
 
 def event_day(name: str):
@@ -26,12 +27,17 @@ def event_day(name: str):
 
 
 def land_feed(spark: SparkSession, base_dir: str, name: str, target: str) -> str:
-    """Write one feed, each seq once, partitioned by ``day``; skipped if already landed."""
-    path = os.path.join(target, name)
-    if not is_committed(spark, path):
+    """Write one feed, each seq once, partitioned by ``day``; skipped if already landed.
+
+    Returns the landed table's folder. Each attempt writes a folder of its own
+    below ``target/name``, so one that stopped halfway leaves nothing that counts.
+    """
+    folder = os.path.join(target, name)
+    if not committed_attempt(spark, folder):
+        path = os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
         rows = deliveries(read_table(spark, base_dir, name)).withColumn("day", event_day(name))
-        rows.sortWithinPartitions("day").write.mode("append").partitionBy("day").parquet(path)
-    return path
+        rows.sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+    return committed_attempt(spark, folder)
 
 
 def landing_report(spark: SparkSession, base_dir: str, name: str, path: str) -> DataFrame:

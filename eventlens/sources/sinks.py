@@ -29,6 +29,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, os.path.join(path, COMMIT_MARKER))
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder of ``folder`` whose write has committed; the first by name if there are several."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    return next((os.path.join(folder, n) for n in names if is_committed(spark, os.path.join(folder, n))), None)
+
+
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:

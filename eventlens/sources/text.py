@@ -48,10 +48,10 @@ RECEIPT_LAYOUT = (("tx_id", "string"), ("pay_channel", "string"), ("epoch_s", "e
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """One row per line: ``pos`` (0-based over the files sorted by path) and ``line``.
 
-    Empty lines are kept as ''; text is unchanged.
+    Lines end at a newline only; empty ones are kept as ''; text is unchanged.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -70,7 +70,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    return ranked.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return ranked.join(offsets, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_rank")).cast("long").alias("pos"), "line"
     )
 

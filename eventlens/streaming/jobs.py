@@ -442,8 +442,9 @@ def _order_detector(within_s: int):
                 undecided.append(i)
         if undecided:
             lo = min(undecided)
-            keep = rows.iloc[lo:]
-            keep = keep[(~keep["is_pay"]) & keep.index.isin(undecided) | keep["is_pay"]]
+            # A create that is older than all of these may still arrive, but not from behind the watermark.
+            may_pay = rows["is_pay"] & ((rows.index >= lo) | (rows["epoch_s"] > wm_s))
+            keep = rows[may_pay | rows.index.isin(undecided)]
             state.update((keep["seq"].tolist(), keep["epoch_s"].tolist(), keep["is_pay"].tolist()))
             state.setTimeoutTimestamp(max((int(s[lo]) + within_s - 1) * 1000, state.getCurrentWatermarkMs() + 1))
         else:

@@ -21,3 +21,13 @@ def test_rerun_keeps_tables(spark, sf0001):
     assert first == again
     landed = spark.read.parquet(os.path.join(target, "user_behavior"))
     assert landed.count() == landed.select("seq").distinct().count()
+
+
+def test_a_stopped_attempt_leaves_no_copies(spark, sf0001, tmp_path):
+    """Deliberately broken: a first attempt whose files are there but never committed."""
+    path = ingest.land_feed(spark, sf0001, "receipts", str(tmp_path))
+    rows = spark.read.parquet(path).count()
+    os.remove(os.path.join(path, "_SUCCESS"))
+    again = ingest.land_feed(spark, sf0001, "receipts", str(tmp_path))
+    assert again != path and spark.read.parquet(again).count() == rows
+    assert ingest.land_feed(spark, sf0001, "receipts", str(tmp_path)) == again
