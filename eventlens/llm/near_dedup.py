@@ -255,7 +255,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, width: int = SHING
 def _crowded_links(
     crowded: DataFrame, links: DataFrame, docs: DataFrame, sketches: DataFrame, threshold: float, width: int
 ) -> DataFrame:
-    """``links`` with those that connect the documents of crowded keys."""
+    """Links that give the components of ``links`` and of the documents of crowded keys."""
     ids = crowded.select("doc_id").distinct()
     if ids.isEmpty():
         return links
@@ -289,7 +289,8 @@ def _crowded_links(
     )
     links = links.unionByName(_confirmed(to_centre, docs, sketches, threshold, width))
 
-    components = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+    stars = connected_components(links, "a", "b")
+    components = stars.withColumnRenamed("node", "doc_id")
     placed = members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = keep(placed.join(split.select("key"), "key", "left_semi"), "split-keys")
@@ -298,7 +299,7 @@ def _crowded_links(
     )
     apart = placed.select("doc_id", "component").distinct().join(groups.toDF("doc_id", "group"), "doc_id")
     sets = by_id(docs, apart).mapInPandas(_sets(width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
-    return links.unionByName(_links_by_block(apart.join(sets, "doc_id"), threshold))
+    return stars.toDF("a", "b").unionByName(_links_by_block(apart.join(sets, "doc_id"), threshold))
 
 
 def _links_by_block(docs: DataFrame, threshold: float) -> DataFrame:
