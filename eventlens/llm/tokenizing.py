@@ -1,20 +1,17 @@
 """Token ids of whole texts under a byte-level tokenizer file, quickly and in bounded memory.
 
-A byte-level vocabulary that splits like GPT-2's never joins text across the
-point where white space begins. So a text can be cut before single blanks, and
-each piece gives the same ids wherever it stands. Pieces repeat a lot: each is
-encoded once, and a worker remembers the result.
-
-New pieces of Latin text are encoded from the file's vocabulary as byte ranks,
-which gives the same ids in less than half the time. Everything else goes to the
-tokenizer library itself.
+Latin texts are encoded from the file's vocabulary as byte ranks, which gives
+the same ids in a fraction of the time. Everything else goes to the tokenizer
+library itself. A byte-level vocabulary that splits like GPT-2's never joins text
+across the point where white space begins, so such a text is cut before single
+blanks, and each piece gives the same ids wherever it stands. Pieces repeat a
+lot: each is encoded once, and a worker remembers the result.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -63,8 +60,16 @@ class PieceEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _by_ranks(self, text: str) -> bool:
+        return self._ranks is not None and "<|" not in text and is_plain(text)
+
+    def _ranked(self, text: str) -> bytes:
+        return np.asarray(self._ranks.encode_ordinary(text), "<u4").tobytes()
+
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; null is an empty text."""
+        if text and self._by_ranks(text):
+            return self._ranked(text)
         if not text or _UNEVEN_BLANKS.search(text):
             return self._encode([text or ""])[0]
         if len(self._memo) > MEMO:
@@ -73,9 +78,7 @@ class PieceEncoder:
         found = list(map(self._memo.get, pieces))
         if None in found:
             new = list({piece for piece, ids in zip(pieces, found, strict=True) if ids is None})
-            latin = [piece for piece in new if "<|" not in piece and is_plain(piece)] if self._ranks else []
-            for piece in latin:
-                self._memo[piece] = array("I", self._ranks.encode_ordinary(f" {piece}")).tobytes()
+            self._memo.update((piece, self._ranked(f" {piece}")) for piece in new if self._by_ranks(piece))
             other = [piece for piece in new if piece not in self._memo]
             self._memo.update(zip(other, self._encode([f" {piece}" for piece in other]), strict=True))
             found = map(self._memo.__getitem__, pieces)
