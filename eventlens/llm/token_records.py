@@ -3,7 +3,9 @@
 A file is a run of records. All numbers are little-endian::
 
     u64 length of the data | u32 check of those 8 bytes | data | u32 check of the data
-    data: i64 doc_id | u32 ids ...
+    data: i64 doc_id | u8 bytes per id, 2 or 4 | ids ...
+
+Ids take two bytes each in a record whose largest id allows it, else four.
 
 A check is the CRC-32 of the bytes, rotated right by 15 bits plus 0xA282EAD8, so
 that checks stay useful over data that holds checks itself.
@@ -22,6 +24,7 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +66,18 @@ def records(file: BinaryIO) -> Iterator[bytes]:
         yield data
 
 
+def pack(doc_id: int, ids: np.ndarray) -> bytes:
+    """The data of one document's record."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return struct.pack("<qB", doc_id, width) + ids.astype(f"<u{width}").tobytes()
+
+
+def unpack(data: bytes) -> tuple[int, np.ndarray]:
+    """``doc_id`` and ids, as unsigned 32-bit integers, of one record's data."""
+    doc_id, width = struct.unpack_from("<qB", data)
+    return doc_id, np.frombuffer(data, f"<u{width}", offset=9).astype("<u4")
+
+
 def write_records(docs: DataFrame, tokenizer_file: str, folder: str, n_files: int | None = None) -> DataFrame:
     """Encode and write every document; returns the index, kept as a table.
 
@@ -81,11 +96,11 @@ def write_records(docs: DataFrame, tokenizer_file: str, folder: str, n_files: in
                 rows = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                     out = out or create()
-                    tokens = ids(text) + struct.pack("<I", END_ID)
-                    record = frame(struct.pack("<q", doc_id) + tokens)
+                    tokens = np.append(np.frombuffer(ids(text), "<u4"), np.uint32(END_ID))
+                    record = frame(pack(doc_id, tokens))
                     out.write(record)
-                    rows.append((path, at, len(record), doc_id, start, len(tokens) // 4))
-                    at, start = at + len(record), start + len(tokens) // 4
+                    rows.append((path, at, len(record), doc_id, start, len(tokens)))
+                    at, start = at + len(record), start + len(tokens)
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
@@ -112,9 +127,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 rows = []
                 with shared_file(path) as (_, opened):
                     for data in records(opened()):
-                        tokens = len(data) // 4 - 2
-                        rows.append((struct.unpack_from("<q", data)[0], start, tokens, zlib.crc32(data[8:])))
-                        start += tokens
+                        doc_id, tokens = unpack(data)
+                        rows.append((doc_id, start, len(tokens), zlib.crc32(tokens)))
+                        start += len(tokens)
                         if len(rows) == 10_000:
                             yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
                             rows = []

@@ -199,6 +199,13 @@ def test_token_counts_come_from_the_cache(spark, docs, texts, empty):
     assert token_counts.count_tokens(empty, file, new_run_dir(spark, "test-cache")).count() == 0
 
 
+def test_records_pack_small_and_large_ids():
+    for ids, size in (([], 9), ([0, 65535], 13), ([0, 65536], 17)):
+        data = token_records.pack(-3, np.array(ids, "<u4"))
+        doc_id, found = token_records.unpack(data)
+        assert (doc_id, found.tolist(), len(data)) == (-3, ids, size)
+
+
 def test_token_records_round_trip(spark, docs, texts, empty):
     tokenizer, file = library("byte_bpe_50k.json"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     index = token_records.write_records(docs.where("kind = 'extra'"), file, new_run_dir(spark, "test-records"))
