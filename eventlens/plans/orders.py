@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import filters, orders, payments
 from eventlens.session import new_run_dir, use_utc
 from eventlens.sources.feeds import ORDERS, RECEIPTS, load_feed
-from eventlens.sources.sinks import append_batch_once, route_by_status as route, write_table
+from eventlens.sources.sinks import append_batch_once, read_batches, route_by_status as route, write_table
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def write_results(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = os.path.join(new_run_dir(spark, "write_results"), "results")
     append_batch_once(timeouts, folder, 0, label="timeout")
     append_batch_once(timeouts, folder, 0, label="timeout")
-    return spark.read.parquet(folder).select("create_seq", "order_id", "deadline", "label")
+    return read_batches(spark, folder).select("create_seq", "order_id", "deadline", "label")
 
 
 def valid_payments(spark: SparkSession, base_dir: str) -> DataFrame:

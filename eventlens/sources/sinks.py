@@ -1,14 +1,15 @@
 """Table sinks: plain tables, idempotent batch appends and routed outputs.
 
-A sink never deletes: a table is written once into a new folder, and a batch
-append writes into a folder named by its batch id, skipped when that batch has
-already committed. Spark's file commit protocol publishes a folder only when
-its job commits, so a failed attempt leaves nothing a reader sees.
+A sink never deletes: every attempt at a write gets a new folder, and a batch
+whose write has committed is skipped when it is retried. Readers only follow
+folders with Spark's commit marker, so an attempt that failed halfway leaves
+nothing that they see and never blocks the next one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +30,17 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, os.path.join(path, COMMIT_MARKER))
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, sorted; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The subfolder of ``folder`` whose write has committed; the first by name if there are several."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
-    return next((os.path.join(folder, n) for n in names if is_committed(spark, os.path.join(folder, n))), None)
+    paths = (os.path.join(folder, name) for name in folder_names(spark, folder))
+    return next((path for path in paths if is_committed(spark, path)), None)
 
 
 def write_table(
@@ -49,6 +54,20 @@ def write_table(
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def run_of(df: DataFrame) -> str:
+    """The streaming query that a micro-batch belongs to, or ``batch`` outside a stream.
+
+    A query keeps its id as long as it keeps its checkpoint, so batch numbers of
+    different jobs are never mistaken for each other.
+    """
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def new_attempt(folder: str) -> str:
+    """A subfolder of ``folder`` that no other attempt uses."""
+    return os.path.join(folder, f"attempt-{uuid.uuid4().hex}")
+
+
 def append_batch_once(
     df: DataFrame,
     folder: str,
@@ -56,22 +75,49 @@ def append_batch_once(
     label: str | None = None,
     label_col: str = "label",
 ) -> bool:
-    """Append one batch of results to ``folder``, at most once per ``batch_id``.
+    """Append one batch of results to ``folder``, at most once per job and ``batch_id``.
 
-    The batch lands in ``folder/batch_id=<id>``; if that batch has committed
+    Every attempt writes into a folder of its own; if the batch has committed
     before (a retried batch), nothing is written. Returns whether it wrote.
-    Reading ``folder`` gives every committed batch once.
+    ``read_batches`` gives every committed batch once.
     """
-    spark = df.sparkSession
-    target = os.path.join(folder, f"batch_id={int(batch_id)}")
-    if is_committed(spark, target):
+    target = os.path.join(folder, run_of(df), str(int(batch_id)))
+    if committed_attempt(df.sparkSession, target):
         return False
     if label is not None:
         df = df.withColumn(label_col, F.lit(label))
-    df.write.mode("append").parquet(target)
+    df.write.mode("errorifexists").parquet(new_attempt(target))
     return True
 
 
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every committed batch of every job; leftovers of failed attempts are not read."""
+    batches = [os.path.join(folder, run, b) for run in folder_names(spark, folder)
+               for b in folder_names(spark, os.path.join(folder, run))]
+    committed = [path for batch in batches if (path := committed_attempt(spark, batch))]
+    if not committed:
+        raise FileNotFoundError(f"no committed batch in {folder}")
+    return spark.read.parquet(*committed)
+
+
+def committed_versions(spark: SparkSession, table_dir: str, part: str = "") -> dict[tuple[str, int], str]:
+    """Committed versions of an upserted table, oldest first: job and batch id, and the version's folder.
+
+    A version counts once its ``part``, the last one written, has committed.
+    """
+    found = {}
+    for name in folder_names(spark, table_dir):
+        if is_committed(spark, os.path.join(table_dir, name, part)):
+            _, run, batch_id, _ = name.split("_")
+            found.setdefault((run, int(batch_id)), os.path.join(table_dir, name))
+    return found
+
+
+def new_version(df: DataFrame, table_dir: str, batch_id: int, after: int) -> str:
+    """The folder for the version that ``df`` makes of a table with ``after`` committed versions."""
+    return os.path.join(table_dir, f"{after:012d}_{run_of(df)}_{int(batch_id)}_{uuid.uuid4().hex}")
+
+
 def route_by_status(
     df: DataFrame,
     folder: str,

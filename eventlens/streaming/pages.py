@@ -11,17 +11,13 @@ by the data volume.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.filters import is_page_request
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.sources import access_log
-from eventlens.sources.sinks import append_batch_once, is_committed
-
-VERSION_PREFIX = "batch="
+from eventlens.sources.sinks import append_batch_once, committed_versions, new_version, run_of, write_table
 
 
 def page_counts_update_stream(
@@ -41,35 +37,20 @@ def page_counts_update_stream(
     return counts.select(F.col("window.end").alias("window_end"), "url", "cnt")
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and is_committed(spark, os.path.join(folder, name)):
-            found.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(found)
-
-
 def current_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame | None:
     """The latest committed rankings, ``window_end, rank, url, cnt``, or None."""
-    versions = _versions(spark, rankings_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(rankings_dir, f"{VERSION_PREFIX}{versions[-1]}"))
+    versions = committed_versions(spark, rankings_dir)
+    return spark.read.parquet(list(versions.values())[-1]) if versions else None
 
 
 def revise_rankings(batch: DataFrame, batch_id: int, rankings_dir: str, revisions_dir: str, n: int = 3) -> None:
     """Re-rank the windows a batch of updated counts touched; idempotent per batch id."""
     spark = batch.sparkSession
-    target = os.path.join(rankings_dir, f"{VERSION_PREFIX}{int(batch_id)}")
-    if is_committed(spark, target):
+    versions = committed_versions(spark, rankings_dir)
+    if (run_of(batch), batch_id) in versions:
         return
-    changed = batch.select("window_end", "url", "cnt")
+    target = new_version(batch, rankings_dir, batch_id, len(versions))
+    changed = batch.select("window_end", "url", "cnt").persist()
     prev = current_rankings(spark, rankings_dir)
     touched = changed.select("window_end").distinct()
     if prev is not None:
@@ -80,7 +61,8 @@ def revise_rankings(batch: DataFrame, batch_id: int, rankings_dir: str, revision
     revised = top_n_per_window(candidates, "url", n)
     append_batch_once(revised.withColumn("revision", F.lit(int(batch_id))), revisions_dir, batch_id)
     kept = revised if prev is None else prev.join(touched, "window_end", "left_anti").unionByName(revised)
-    kept.write.mode("errorifexists").parquet(target)
+    write_table(kept, target)
+    changed.unpersist()
 
 
 def revision_handler(rankings_dir: str, revisions_dir: str, n: int = 3):

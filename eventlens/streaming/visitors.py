@@ -15,53 +15,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import traffic
-from eventlens.sources.sinks import is_committed
-
-VERSION_PREFIX = "batch="
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX):
-            v = int(name[len(VERSION_PREFIX):])
-            if is_committed(spark, os.path.join(table_dir, name, "counts")):
-                versions.append(v)
-    return sorted(versions)
-
+from eventlens.sources.sinks import committed_versions, new_version, run_of, write_table
 
 def merge_visitor_batch(batch: DataFrame, table_dir: str, batch_id: int, size_s: int = 3600) -> bool:
     """Merge one batch of behaviour rows into the table; returns False for a committed batch."""
     spark = batch.sparkSession
-    versions = committed_versions(spark, table_dir)
-    if batch_id in versions:
+    versions = committed_versions(spark, table_dir, "counts")
+    if (run_of(batch), batch_id) in versions:
         return False
-    target = os.path.join(table_dir, f"{VERSION_PREFIX}{int(batch_id)}")
+    target = new_version(batch, table_dir, batch_id, len(versions))
     fresh = traffic.bitmap_window_state(batch, size_s)
-    earlier = [v for v in versions if v < batch_id]
-    if earlier:
-        prev = spark.read.parquet(os.path.join(table_dir, f"{VERSION_PREFIX}{earlier[-1]}", "state"))
+    if versions:
+        prev = spark.read.parquet(os.path.join(list(versions.values())[-1], "state"))
         fresh = traffic.merge_bitmap_states(prev, fresh)
     else:
         fresh = traffic.merge_bitmap_states(fresh)
-    fresh.write.mode("errorifexists").parquet(os.path.join(target, "state"))
-    state = spark.read.parquet(os.path.join(target, "state"))
-    traffic.bitmap_state_counts(state).write.mode("errorifexists").parquet(os.path.join(target, "counts"))
+    state = write_table(fresh, os.path.join(target, "state"))
+    write_table(traffic.bitmap_state_counts(state), os.path.join(target, "counts"))
     return True
 
 
 def visitor_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table's current rows: ``window_end, uv`` of the latest committed version."""
-    versions = committed_versions(spark, table_dir)
+    versions = committed_versions(spark, table_dir, "counts")
     if not versions:
         raise FileNotFoundError(f"no committed version in {table_dir}")
-    return spark.read.parquet(os.path.join(table_dir, f"{VERSION_PREFIX}{versions[-1]}", "counts"))
+    return spark.read.parquet(os.path.join(list(versions.values())[-1], "counts"))
 
 
 def upsert_handler(table_dir: str, size_s: int = 3600):
@@ -71,4 +50,3 @@ def upsert_handler(table_dir: str, size_s: int = 3600):
         merge_visitor_batch(batch, table_dir, batch_id, size_s)
 
     return handle
-
