@@ -7,7 +7,8 @@ all documents, and nobody without the key can undo it.
 
 Replacements are drawn for all distinct entities at once. Where two entities
 draw the same one, or one draws a value that occurs in the corpus, all but the
-first draw again, until none collide. Documents then look their replacements up.
+first draw again, until none collide. After some draws replacements get longer,
+so that there are enough of them. Documents then look their replacements up.
 
 Names are found by the title before them. The first and the last name are
 entities of their own, so "Mrs. Ann Lee" and "Mrs. Lee" stay one person.
@@ -44,12 +45,15 @@ SYLLABLES = {
     "cyrillic": ("ба", "вел", "гор", "дан", "зор", "кин", "лов", "мар", "нес", "пол", "ран", "сол", "тов", "фед", "хар", "яр"),
 }
 
+#: Draws of a value's own length; each further one is a character longer.
+SAME_LENGTH_DRAWS = 4
+
 _NAME = r"[^\W\d_][^\W\d_'’-]+"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}(?![\w-])",
-    "secret": r"(?i:\b(?:token|secret|password|api[_-]?key)\b)\s*[=:]\s*[\"']?(?P<secret_value>[\w-]{16,})",
+    "secret": r"(?i:\b(?:token|secret|password|api[_-]?key)\b)\s*[=:]\s*[\"']?(?P<secret_value>(?=[_-]*[^\W_])[\w-]{16,})",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
     "ip": rf"(?<![\w.-])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w-]|\.\d)",
     "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-]|\.\d)|(?<![\w.+-])\+\d{8,15}(?!\w)",
@@ -119,7 +123,7 @@ def _like(text: str, draw: Callable[[int], int]) -> str:
     """Letters for letters and digits for digits; everything else stays."""
     out = []
     for c in text:
-        if c.isdigit():
+        if c.isalnum() and not c.isalpha():
             out.append(str(draw(10)))
         elif c.isalpha() and _script(c) == "cyrillic":
             out.append(chr((0x410 if c.isupper() else 0x430) + draw(32)))
@@ -133,21 +137,24 @@ def _like(text: str, draw: Callable[[int], int]) -> str:
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of one entity; each attempt gives another one."""
     draw = _digits(key, f"{kind} {attempt} {value}")
+    longer = max(0, attempt + 1 - SAME_LENGTH_DRAWS)
     if kind == "email":
         name, _, host = value.rpartition("@")
-        return f"{_like(name, draw)}@{_like(host.partition('.')[0], draw)}.example.org"
+        return f"{_like(name + 'x' * longer, draw)}@{_like(host.partition('.')[0], draw)}.example.org"
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
-        return "".join("0123456789abcdef"[draw(16)] for _ in value)
+        return "".join("0123456789abcdef"[draw(16)] for _ in value + "0" * longer)
+    if kind == "ip" and longer:  # The range for examples, with room for any number of addresses.
+        return "2001:db8:" + ":".join(f"{draw(1 << 16):x}" for _ in range(6))
     if kind == "ip":
         return f"10.{draw(256)}.{draw(256)}.{draw(256)}"
     if kind == "phone":
         code = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
-        return code + _like(value[len(code) :], draw)
+        return code + _like(value[len(code) :] + "0" * longer, draw)
     if kind == "card":
-        drawn = value[0] + _like(value[1:-1], draw)
+        drawn = value[0] + _like(value[1:-1] + "0" * longer, draw)
         return drawn + next(d for d in "0123456789" if _checksum(re.sub(r"\D", "", drawn) + d) == 0)
     if kind == "secret":
-        return _like(value, draw)
+        return _like(value + "x" * longer, draw)
     script = _script(value)
     if kind != "surname" and attempt == 0:
         pool = GIVEN_NAMES[script, kind[-1]]

@@ -305,3 +305,21 @@ def test_colliding_surrogates_are_drawn_again(spark):
     values = spark.createDataFrame([("given f", f"Name{i}") for i in range(200)], "kind string, value string")
     found = surrogates._replacements(values, b"test key").collect()
     assert len(found) == len({r.surrogate for r in found}) == 200
+
+
+def test_blank_secrets_stay(spark):
+    """Made-up form fields: one blank, one filled in."""
+    rows = [(1, "Password: ____________________ (8 characters)"), (2, "Password: ____abcdefgh1234____")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(table, b"test key").collect()}
+    assert (found[1].text, found[1].n_entities) == (rows[0][1], 0)
+    assert found[2].n_entities == 1 and "abcdefgh1234" not in found[2].text
+
+
+def test_every_value_gets_a_surrogate(spark):
+    """Made-up addresses without letters to change, and a secret of signs that count as numbers."""
+    rows = [("email", f"_@-.x{i}") for i in range(20)] + [("secret", "½" * 16)]
+    found = surrogates._replacements(spark.createDataFrame(rows, "kind string, value string"), b"test key").collect()
+    assert len({r.surrogate for r in found}) == len(found) == len(rows)
+    for kind, value in (("ip", "1.2.3.4"), ("phone", "555-010-9999"), ("card", "4111111111111111"), ("secret", "ab12" * 4)):
+        assert len(surrogates.surrogate(kind, value, b"test key", 9)) > len(value)
