@@ -50,10 +50,11 @@ SAME_LENGTH_DRAWS = 4
 
 _NAME = r"[^\W\d_][^\W\d_'’-]+"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_KEY_WORD = r"(?i:\b(?:token|secret|password|api[_-]?key)\b)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}(?![\w-])",
-    "secret": r"(?i:\b(?:token|secret|password|api[_-]?key)\b)\s*[=:]\s*[\"']?(?P<secret_value>(?=[_-]*[^\W_])[\w-]{16,})",
+    "secret": rf"{_KEY_WORD}\s*[=:]\s*[\"']?(?P<secret_value>(?=[_-]*[^\W_])[\w-]{{16,}})",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
     "ip": rf"(?<![\w.-])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w-]|\.\d)",
     "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-]|\.\d)|(?<![\w.+-])\+\d{8,15}(?!\w)",
@@ -61,7 +62,7 @@ PATTERNS: dict[str, str] = {
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: What every entity holds: a digit, an at sign, a key word or a title.
-_MAYBE = re.compile(rf"[@\d]|\b(?:{_TITLE})\b")
+_MAYBE = re.compile(rf"[@\d]|\b(?:{_TITLE})\b|{_KEY_WORD}")
 
 
 def _checksum(digits: str) -> int:

@@ -323,3 +323,10 @@ def test_every_value_gets_a_surrogate(spark):
     assert len({r.surrogate for r in found}) == len(found) == len(rows)
     for kind, value in (("ip", "1.2.3.4"), ("phone", "555-010-9999"), ("card", "4111111111111111"), ("secret", "ab12" * 4)):
         assert len(surrogates.surrogate(kind, value, b"test key", 9)) > len(value)
+
+
+def test_secrets_of_letters_are_found():
+    """A made-up password in a text without digits."""
+    for word in ("password", "API-Key", "SECRET"):
+        found = surrogates.entities(f"The {word}: correct-horse-battery-staple")
+        assert [(kind, value) for _, _, kind, value in found] == [("secret", "correct-horse-battery-staple")]
