@@ -19,6 +19,7 @@ from __future__ import annotations
 import hmac
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -55,12 +56,18 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}(?![\w-])",
     "secret": rf"{_KEY_WORD}\s*[=:]\s*[\"']?(?P<secret_value>(?=[_-]*[^\W_])[\w-]{{16,}})",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
+    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,}(?![\w-]|\.\d)",
     "ip": rf"(?<![\w.-])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w-]|\.\d)",
     "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-]|\.\d)|(?<![\w.+-])\+\d{8,15}(?!\w)",
     "name": rf"\b(?P<title>{_TITLE})\b\.?[ \t]+(?P<given>{_NAME}[ \t]+)?(?P<surname>{_NAME})",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_NO_CARD = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items() if kind != "card"))
+_DIGITS = re.compile(r"\d+")
+#: Sizes of the digit groups that card numbers are printed in, besides unbroken ones.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
+#: First digits and lengths of the numbers that card issuers give out.
+_ISSUED = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[0689]\d{12}|(?:5[06-9]|6\d)\d{11,17}")
 #: What every entity holds: a digit, an at sign, a key word or a title.
 _MAYBE = re.compile(rf"[@\d]|\b(?:{_TITLE})\b|{_KEY_WORD}")
 
@@ -74,33 +81,78 @@ def _script(text: str) -> str:
     return "cyrillic" if "CYRILLIC" in unicodedata.name(text[0], "") else "latin"
 
 
+def _cards(text: str, groups: list[tuple[int, int]]) -> dict[int, int]:
+    """Start and end of each card number in a row of digit groups.
+
+    Dates, security codes and other numbers can stand next to a card number, so
+    every run of groups is tried, those of a usual form first. Other forms count
+    if they are the whole row or a number that an issuer gives out.
+    """
+    valid = []
+    for first in range(len(groups)):
+        digits, sizes = "", ()
+        for start, end in groups[first : first + 19]:
+            if len(digits) + end - start > 19:
+                break
+            digits, sizes = digits + text[start:end], (*sizes, end - start)
+            if len(digits) >= 13 and _checksum(digits) == 0:
+                usual = len(sizes) == 1 or sizes in CARD_GROUPS
+                if usual or len(sizes) == len(groups) or _ISSUED.fullmatch(digits):
+                    valid.append((not usual, first, -len(sizes)))
+    cards, taken = {}, set()
+    for _, first, size in sorted(valid):
+        if taken.isdisjoint(range(first, first - size)):
+            taken.update(range(first, first - size))
+            cards[groups[first][0]] = groups[first - size - 1][1]
+    return cards
+
+
+def _parts(m: re.Match) -> list[tuple[int, int, str, str]]:
+    """The entities in a match of any pattern but that of cards."""
+    kind = m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if k != "card" and m[k] is not None)
+    if kind == "secret":
+        return [(*m.span("secret_value"), kind, m["secret_value"])]
+    if kind != "name":
+        return [(*m.span(), kind, m[0])]
+    out = []
+    given = (m["given"] or "").rstrip()
+    if not m["surname"][0].isupper() or given and not given[0].isupper():
+        return [(m.start("given"), m.start("given") + len(given), "surname", given)] if given[:1].isupper() else out
+    if given:
+        gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
+        out.append((m.start("given"), m.start("given") + len(given), f"given {gender}", given))
+    return [*out, (*m.span("surname"), "surname", m["surname"])]
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, value`` of the personal data in a text, in order and apart.
 
     Names have the kinds ``surname`` and ``given m`` or ``given f``. Card
-    numbers count only with a valid check digit.
+    numbers count only with a valid check digit; digits next to them, or without
+    one, can be other entities.
     """
     out = []
     if not text or not _MAYBE.search(text):
         return out
-    for m in _ANY.finditer(text):
-        kind = m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m[k] is not None)
-        if kind == "name":
-            parts = [m["given"], m["surname"]]
-            if not all(p[0].isupper() for p in parts if p):
-                if not (m["given"] and m["given"][0].isupper()):
-                    continue
-                out.append((m.start("given"), m.start("given") + len(m["given"].rstrip()), "surname", m["given"].rstrip()))
+    at = 0
+    while m := _ANY.search(text, at):
+        at = m.end()
+        if m["card"] is None:
+            out += _parts(m)
+            continue
+        groups = [g.span() for g in _DIGITS.finditer(text, *m.span())]
+        cards, done = _cards(text, groups), 0
+        starts = [*sorted(cards), len(text)]
+        for start, _ in groups:
+            if start < done:
                 continue
-            gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
-            if m["given"]:
-                given = m["given"].rstrip()
-                out.append((m.start("given"), m.start("given") + len(given), f"given {gender}", given))
-            out.append((*m.span("surname"), "surname", m["surname"]))
-        elif kind == "secret":
-            out.append((*m.span("secret_value"), kind, m["secret_value"]))
-        elif kind != "card" or _checksum(re.sub(r"\D", "", m[0])) == 0:
-            out.append((*m.span(), kind, m[0]))
+            if start in cards:
+                done = cards[start]
+                out.append((start, done, "card", text[start:done]))
+            elif other := _NO_CARD.match(text, start, starts[bisect_right(starts, start)]):
+                done = other.end()
+                out += _parts(other)
+        at = max(at, done)
     return out
 
 

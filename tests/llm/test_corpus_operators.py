@@ -330,3 +330,18 @@ def test_secrets_of_letters_are_found():
     for word in ("password", "API-Key", "SECRET"):
         found = surrogates.entities(f"The {word}: correct-horse-battery-staple")
         assert [(kind, value) for _, _, kind, value in found] == [("secret", "correct-horse-battery-staple")]
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+    ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("2024-05-17 4111-1111-1111-1111 5500 0000 0000 0004 123", ["4111-1111-1111-1111", "5500 0000 0000 0004"]),
+    ("3782 822463 10005 1234 me", ["3782 822463 10005"]),
+    ("2024 555-010-4567", ["555-010-4567"]),
+    ("555-010-4567 4111111111111111 10.1.2.3", ["555-010-4567", "4111111111111111", "10.1.2.3"]),
+    ("4111 1111 1111 1111 123@mail.test", ["4111 1111 1111 1111", "123@mail.test"]),
+    ("order 1234567890123456 of 2024", []),
+])
+def test_numbers_beside_numbers_are_found(text, expected):
+    """Made-up phone numbers, and card numbers for trials with a valid check digit."""
+    assert [value for *_, value in surrogates.entities(text)] == expected
