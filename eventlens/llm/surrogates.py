@@ -11,7 +11,8 @@ first draw again, until none collide. After some draws replacements get longer,
 so that there are enough of them. Documents then look their replacements up.
 
 Names are found by the title before them. The first and the last name are
-entities of their own, so "Mrs. Ann Lee" and "Mrs. Lee" stay one person.
+entities of their own, so "Mrs. Ann Lee" and "Mrs. Lee" stay one person. Once a
+document has a name with a title, the name is replaced all over that document.
 """
 
 from __future__ import annotations
@@ -64,6 +65,7 @@ PATTERNS: dict[str, str] = {
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _NO_CARD = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items() if kind != "card"))
 _DIGITS = re.compile(r"\d+")
+_WORD = re.compile(r"\w{2,}")
 #: Sizes of the digit groups that card numbers are printed in, besides unbroken ones.
 CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
 #: First digits and lengths of the numbers that card issuers give out.
@@ -124,10 +126,29 @@ def _parts(m: re.Match) -> list[tuple[int, int, str, str]]:
     return [*out, (*m.span("surname"), "surname", m["surname"])]
 
 
+def _with_mentions(text: str, found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """``found``, and every other capitalised mention of the names in it."""
+    names = {value: kind for _, _, kind, value in reversed(found) if kind == "surname" or kind.startswith("given")}
+    if not names:
+        return found
+    forms = {form: (kind, name) for name, kind in names.items() for form in (name.upper(), name.capitalize())}
+    forms |= {name: (kind, name) for name, kind in names.items()}
+    out, n = [], 0
+    for m in _WORD.finditer(text):
+        if m[0] in forms:
+            while n < len(found) and found[n][1] <= m.start():
+                out.append(found[n])
+                n += 1
+            if n == len(found) or m.end() <= found[n][0]:
+                out.append((*m.span(), *forms[m[0]]))
+    return out + found[n:]
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, value`` of the personal data in a text, in order and apart.
 
-    Names have the kinds ``surname`` and ``given m`` or ``given f``. Card
+    Names have the kinds ``surname`` and ``given m`` or ``given f``; their value
+    is the name as it stands after a title, also for mentions in capitals. Card
     numbers count only with a valid check digit; digits next to them, or without
     one, can be other entities.
     """
@@ -153,7 +174,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
                 done = other.end()
                 out += _parts(other)
         at = max(at, done)
-    return out
+    return _with_mentions(text, out)
 
 
 def _digits(key: bytes, message: str) -> Callable[[int], int]:
@@ -271,7 +292,10 @@ def _replaced(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         known = {(p["kind"], p["value"]): p["surrogate"] for p in pairs} if spans else {}
         out, at = [], 0
         for start, end, kind, value in spans:
-            out += text[at:start], known[kind, value]
+            new, old = known[kind, value], text[start:end]
+            if old != value:
+                new = new.upper() if old.isupper() else new.capitalize()
+            out += text[at:start], new
             at = end
         rows.append(("".join(out) + text[at:] if spans else text, len(spans)))
     return pd.DataFrame(rows, columns=["text", "n_entities"])
@@ -281,7 +305,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data replaced in ``text``, and ``n_entities``, how often.
 
     Finds e-mail addresses, phone numbers, IP addresses, card numbers, secrets
-    and titled names. Texts without them stay as they are, null and empty ones
+    and names that have a title somewhere in the text. Texts without them stay as they are, null and empty ones
     included. Other columns stay, but for one already named ``n_entities``.
     Repeated rows and rows without an id are treated like any other. ``key`` must
     be kept secret; the same key and corpus give the same surrogates.

@@ -345,3 +345,14 @@ def test_secrets_of_letters_are_found():
 def test_numbers_beside_numbers_are_found(text, expected):
     """Made-up phone numbers, and card numbers for trials with a valid check digit."""
     assert [value for *_, value in surrogates.entities(text)] == expected
+
+
+def test_names_are_replaced_all_over_a_document():
+    """Made-up people."""
+    text = "Smith? Mr. John Smith came. Smith's aunt, Mrs. Smith, wrote smith@mail.test to JOHN SMITH, a smith in Smithville."
+    found = surrogates.entities(text)
+    pairs = [{"kind": k, "value": v, "surrogate": {"John": "Paul", "Smith": "Balor"}.get(v, "x@example.org")} for *_, k, v in found]
+    new = surrogates._replaced([text], [pairs])
+    expected = "Balor? Mr. Paul Balor came. Balor's aunt, Mrs. Balor, wrote x@example.org to PAUL BALOR, a smith in Smithville."
+    assert (new["text"][0], new["n_entities"][0]) == (expected, len(found))
+    assert surrogates.entities("Smith came. So did John.") == []
