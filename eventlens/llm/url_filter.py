@@ -4,8 +4,9 @@ A page that a rule fits gets that rule's verdict. Every other page is judged by
 its host. Trust starts at hosts with allowed pages and flows along links:
 what good hosts link to is good. Distrust starts at hosts with blocked pages and
 flows against links: who links to bad hosts is bad. A host also counts as linked
-with its parent domain, both ways. A host whose distrust exceeds its trust is
-blocked.
+with its parent domain, both ways, unless other hosts share that domain: they can
+belong to strangers, as on blog services, and then only real links count. A host
+is blocked if its distrust exceeds its trust by more than a small margin.
 
 All of it is joins and sums over distinct host pairs.
 """
@@ -32,6 +33,10 @@ RULES: dict[str, str] = {
 DAMPING = 0.85
 ROUNDS = 8
 
+#: A host is blocked if its distrust exceeds its trust by more than this. A
+#: host with blocked pages only has at least 0.15.
+LEAST_DISTRUST = 0.001
+
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HREF = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
@@ -56,15 +61,25 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
+def parent_links(hosts: DataFrame) -> DataFrame:
+    """``src, dst``: hosts and the parent domains that belong to them.
+
+    That is so for ``www`` hosts, and for the only host below a domain.
+    """
+    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
+    below = hosts.select(F.col("host").alias("src"), parent.alias("dst")).where("dst <> ''")
+    main = F.col("src").startswith("www.")
+    only = below.groupBy("dst").agg(F.min("src").alias("src"), F.max("src").alias("last")).where("src = last")
+    return below.where(main).unionByName(only.where(~main).select("src", "dst"))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """``src, dst, weight``: links between different hosts, from ``host`` and ``html``."""
     linked = (
         pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_HREF), 1)).alias("dst"))
         .withColumn("dst", F.translate("dst", _CAPITALS, _CAPITALS.lower()))
     )
-    hosts = pages.select("host").distinct()
-    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    up = hosts.select(F.col("host").alias("src"), parent.alias("dst"))
+    up = parent_links(pages.select("host").distinct())
     both = linked.unionByName(up).unionByName(up.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.where("src <> dst AND src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
@@ -121,7 +136,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         (F.count_if(F.col("ruled") == "block") / F.count("*")).alias("distrust"),
     )
     scores = host_scores(keep(host_links(pages), "host-links"), seeds)
-    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") > F.col("trust") + LEAST_DISTRUST, "block").otherwise("allow")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "trust", "distrust"
     )

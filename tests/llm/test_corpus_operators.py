@@ -356,3 +356,11 @@ def test_names_are_replaced_all_over_a_document():
     expected = "Balor? Mr. Paul Balor came. Balor's aunt, Mrs. Balor, wrote x@example.org to PAUL BALOR, a smith in Smithville."
     assert (new["text"][0], new["n_entities"][0]) == (expected, len(found))
     assert surrogates.entities("Smith came. So did John.") == []
+
+
+def test_strangers_under_a_shared_domain_are_judged_apart(spark):
+    """Made-up hosts: two blogs of one service, and a site with its ``www`` host."""
+    pages = [(1, "http://a.blogs.test/spam", ""), (2, "http://b.blogs.test/", ""), (3, "http://www.bad.test/spam", ""), (4, "http://bad.test/", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_filter.judge_urls(table, {"a.blogs.test/spam": "block", "www.bad.test/spam": "block"}).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "block", 4: "block"}
