@@ -29,9 +29,12 @@ RULES: dict[str, str] = {
     "com/de/": "block",
 }
 
-#: Share of a host's score that it passes on, and how often scores are passed on.
+#: Share of a host's score that it passes on.
 DAMPING = 0.85
-ROUNDS = 8
+#: Scores are final once all of them together change by less in a few rounds.
+TOLERANCE = 1e-4
+#: Rounds between two written tables of scores.
+ROUNDS_KEPT = 4
 
 #: A host is blocked if its distrust exceeds its trust by more than this. A
 #: host with blocked pages only has at least 0.15.
@@ -79,16 +82,21 @@ def host_links(pages: DataFrame) -> DataFrame:
         pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_HREF), 1)).alias("dst"))
         .withColumn("dst", F.translate("dst", _CAPITALS, _CAPITALS.lower()))
     )
-    up = parent_links(pages.select("host").distinct())
+    hosts = pages.select("host").distinct()
+    # Parents without pages or links have no score to share.
+    known = hosts.select(F.col("host").alias("dst")).unionByName(linked.where("src <> dst").select("dst"))
+    up = parent_links(hosts).join(known, "dst", "left_semi").select("src", "dst")
     both = linked.unionByName(up).unionByName(up.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.where("src <> dst AND src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """``host, trust, distrust`` after some rounds of personalised PageRank.
+def host_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """``host, trust, distrust`` by personalised PageRank, repeated until the scores stand still.
 
     ``seeds`` has the same columns: where trust and distrust start, and where
-    they return to with the share that is not passed on.
+    they return to with the share that is not passed on. Scores begin with that
+    share and only grow, so the growth of their sum is the sum of all changes.
+    What is still missing then is about as much as the last change.
     """
     out = links.groupBy("src").agg(F.sum("weight").alias("sent"))
     into = links.groupBy("dst").agg(F.sum("weight").alias("received"))
@@ -103,19 +111,22 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, ro
         )),
         "host-arcs",
     )
-    start = keep(seeds.select("host", "trust", "distrust"), "host-seeds")
-    restart = start.select("host", *[((1 - damping) * F.col(c)).alias(c) for c in ("trust", "distrust")])
-    scores = start
-    for done in range(1, rounds + 1):
-        passed = arcs.join(scores, "host").select(
-            F.col("to").alias("host"),
-            (damping * F.col("trust") * F.col("trust_share")).alias("trust"),
-            (damping * F.col("distrust") * F.col("distrust_share")).alias("distrust"),
-        )
-        scores = passed.unionByName(restart).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if done % 4 == 0 or done == rounds:
-            scores = keep(scores, "host-scores")
-    return scores
+    restart = keep(seeds.select("host", *[((1 - damping) * F.col(c)).alias(c) for c in ("trust", "distrust")]), "host-seeds")
+    total = F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))
+    scores, before = restart, restart.agg(total).first()[0]
+    while True:
+        for _ in range(ROUNDS_KEPT):
+            passed = arcs.join(scores, "host").select(
+                F.col("to").alias("host"),
+                (damping * F.col("trust") * F.col("trust_share")).alias("trust"),
+                (damping * F.col("distrust") * F.col("distrust_share")).alias("distrust"),
+            )
+            scores = passed.unionByName(restart).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores = keep(scores, "host-scores")
+        now = scores.agg(total).first()[0]
+        if now - before < tolerance:
+            return scores
+        before = now
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:

@@ -364,3 +364,12 @@ def test_strangers_under_a_shared_domain_are_judged_apart(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = url_filter.judge_urls(table, {"a.blogs.test/spam": "block", "www.bad.test/spam": "block"}).collect()
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
+def test_distrust_reaches_the_end_of_a_chain(spark):
+    """Made-up hosts, each linking to the one before; the first is blocked."""
+    pages = [(i, f"http://h{i}.test/", f'<a href="http://h{i - 1}.test/">x</a>' if i else "") for i in range(12)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r for r in url_filter.judge_urls(table, {"h0.test/": "block"}).collect()}
+    assert {r.verdict for r in found.values()} == {"block"}
+    assert found[11].distrust == pytest.approx(0.15 * 0.85**11)
