@@ -27,18 +27,27 @@ from eventlens.llm.tables import read
 
 #: Edited words allowed per item word.
 EDIT_SHARE = 0.15
-#: Items with fewer words are common phrases and no evidence of a leak.
+#: Items with fewer words have to occur without edits, as they are soon like other phrases.
 LEAST_WORDS = 8
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 16_000_000
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese have no blanks between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 _WORD = re.compile(r"\w+")
+_UNSPACED_CHAR = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHAR = re.compile(rf"[^\W{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
 MATCHES = "doc_id long, item_id long, edits int, n_item_words int, first_word int, last_word int"
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters, digits and underscores; none for null."""
-    return _WORD.findall((text or "").lower())
+    """Lower-cased runs of letters, digits and underscores; none for null.
+
+    In scripts without blanks between words, each character counts as a word.
+    """
+    text = (text or "").lower()
+    unspaced = not text.isascii() and _UNSPACED_CHAR.search(text)
+    return (_WORD_OR_CHAR if unspaced else _WORD).findall(text)
 
 
 def pieces(words: list[str], edits: int) -> list[tuple[int, str]]:
@@ -82,9 +91,9 @@ class ItemSearch:
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             words = words_of(text)
-            if len(words) < least_words:
+            if not words:
                 continue
-            edits = int(edit_share * len(words))
+            edits = int(edit_share * len(words)) if len(words) >= least_words else 0
             for offset, piece in pieces(words, edits):
                 places.setdefault(f" {piece} ", []).append((len(self.items), offset))
             self.items.append((item_id, words, edits))
@@ -117,6 +126,8 @@ class ItemSearch:
                 edits, end = best_match(item, words[low:high])
                 if edits <= allowed and (best is None or edits < best[0]):
                     best = (edits, low + end)
+                if edits == 0:
+                    break
                 reach = begin + allowed if edits <= allowed else begin
             if best:
                 edits, end = best
@@ -153,8 +164,9 @@ def benchmark_matches(
     inserted, deleted or replaced. Case and punctuation do not count. Columns:
     ``doc_id, item_id, edits, n_item_words, first_word, last_word``; the last
     two are about the position in the document's words. Null texts match
-    nothing; items under ``least_words`` words are not searched for. Equal
-    items give one match each; a repeated document row gives its matches once.
+    nothing; items under ``least_words`` words match without edits only. Where a
+    script has no blanks between words, characters count as words. Equal items
+    give one match each; a repeated document row gives its matches once.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")

@@ -373,3 +373,12 @@ def test_distrust_reaches_the_end_of_a_chain(spark):
     found = {r.page_id: r for r in url_filter.judge_urls(table, {"h0.test/": "block"}).collect()}
     assert {r.verdict for r in found.values()} == {"block"}
     assert found[11].distrust == pytest.approx(0.15 * 0.85**11)
+
+
+def test_short_items_and_scripts_without_blanks_are_searched():
+    """Made-up items; the Chinese one has one character changed in the text."""
+    items = [(1, "Who wrote Faust?"), (2, "中国最长的河流是哪一条河"), (3, "?!"), (4, "ab cd ef gh ij kl mn")]
+    search = decontaminate.ItemSearch(items, decontaminate.EDIT_SHARE, decontaminate.LEAST_WORDS)
+    found = search.matches("Q: who wrote Faust? 请问中国最长的江流是哪一条河？ ab cd ef xx ij kl mn")
+    assert sorted(found) == [(1, 0, 3, 1, 4), (2, 1, 12, 6, 18)]
+    assert search.matches("who wrote Fausto") == []
