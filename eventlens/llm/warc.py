@@ -57,17 +57,16 @@ def payload_chunks(pages: DataFrame, least_bytes: int = 0, chunk_bytes: int = CH
         "payload-digests",
     )
     first = facts.where(F.col("payload_bytes") >= least_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"))
-    repeats = facts.join(first, "sha1").where("page_id <> first").select(F.col("page_id").alias("repeat"), "first").distinct()
-    whole = pages.join(repeats, F.col("page_id") == F.col("repeat"), "left").select(
-        "page_id", "url", F.col("first").alias("refers_to"), payload.alias("payload")
-    )
+    # Rows that repeat an id can have other payloads, so the digest has to fit too.
+    repeats = facts.join(first, "sha1").where("page_id <> first").select("page_id", "sha1", F.col("first").alias("refers_to")).distinct()
+    whole = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")).join(repeats, ["page_id", "sha1"], "left")
     last = F.when(F.col("refers_to").isNotNull(), 0).otherwise(
         F.greatest(F.lit(0), F.ceil(F.octet_length("payload") / chunk_bytes) - 1)
     )
     return whole.select(
         "page_id", "url", "refers_to",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("sha1"),
+        "sha1",
         last.alias("last_chunk"),
         "payload",
         F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("chunk_no"),
@@ -121,7 +120,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, chunk_byt
                     if row["is_last"]:
                         out.write(packer.compress(b"\r\n\r\n") + packer.flush())
                         n_records += 1
-        yield pd.DataFrame({"file": [path] * bool(n_records), "n_records": [n_records] * bool(n_records)})
+        if n_records:
+            yield pd.DataFrame({"file": [path], "n_records": [n_records]})
 
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").where("page_id IS NOT NULL")
     return keep(payload_chunks(pages, least_bytes, chunk_bytes).mapInPandas(write, "file string, n_records long"), "archive-files")

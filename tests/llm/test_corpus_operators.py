@@ -382,3 +382,11 @@ def test_short_items_and_scripts_without_blanks_are_searched():
     found = search.matches("Q: who wrote Faust? 请问中国最长的江流是哪一条河？ ab cd ef xx ij kl mn")
     assert sorted(found) == [(1, 0, 3, 1, 4), (2, 1, 12, 6, 18)]
     assert search.matches("who wrote Fausto") == []
+
+
+def test_repeated_page_ids_keep_every_payload(spark):
+    """Page 5 is there three times, twice with a payload of its own."""
+    rows = [(1, "", "A"), (5, "", "A"), (5, "", "B"), (5, "", None)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.read_archive(warc.write_archive(table, new_run_dir(spark, "test-archives"))).collect()
+    assert sorted((r.page_id, bytes(r.chunk), r.refers_to or 0) for r in found) == [(1, b"A", 0), (5, b"", 0), (5, b"", 1), (5, b"B", 0)]
