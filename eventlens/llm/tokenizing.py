@@ -21,10 +21,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from eventlens.llm.word_bpe import byte_symbols, is_plain
+from eventlens.llm.workers import kept
 
 #: Pieces remembered by a Python worker.
 MEMO = 500_000
 _UNEVEN_BLANKS = re.compile(r"^ |\s\s")
+#: White space in a row from which byte ranks aren't used: their split pattern gives up at a million.
+LONG_BLANKS = 200_000
+_LONG_BLANKS = re.compile(rf"\s{{{LONG_BLANKS}}}")
 
 
 #: How a byte-level tokenizer file without a pattern of its own splits text.
@@ -47,10 +51,14 @@ def _as_ranks(tokenizer_json: str) -> tiktoken.Encoding | None:
 
 
 class PieceEncoder:
-    """Encodes texts with one tokenizer file; special strings in a text count as special tokens."""
+    """Encodes texts with one tokenizer file.
 
-    def __init__(self, tokenizer_json: str):
+    Special strings in a text count as special tokens, unless ``specials_are_text``.
+    """
+
+    def __init__(self, tokenizer_json: str, specials_are_text: bool = False):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = self._specials_are_text = specials_are_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._ranks = _as_ranks(tokenizer_json)
@@ -61,7 +69,9 @@ class PieceEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _by_ranks(self, text: str) -> bool:
-        return self._ranks is not None and "<|" not in text and is_plain(text)
+        if self._ranks is None or not (self._specials_are_text or "<|" not in text) or not is_plain(text):
+            return False
+        return len(text) < LONG_BLANKS or not _LONG_BLANKS.search(text)
 
     def _ranked(self, text: str) -> bytes:
         return np.asarray(self._ranks.encode_ordinary(text), "<u4").tobytes()
@@ -85,18 +95,7 @@ class PieceEncoder:
         return self._encode([first])[0] + b"".join(found)
 
 
-#: The encoder of this Python worker; workers outlive their tasks.
-_encoders: dict[str, PieceEncoder] = {}
-
-
 def shared_encoder(spark: SparkSession, tokenizer_json: str) -> Callable[[], PieceEncoder]:
     """A function for tasks that returns the worker's encoder; the file's text is broadcast."""
     shared, name = spark.sparkContext.broadcast(tokenizer_json), uuid4().hex
-
-    def encoder() -> PieceEncoder:
-        if name not in _encoders:
-            _encoders.clear()
-            _encoders[name] = PieceEncoder(shared.value)
-        return _encoders[name]
-
-    return encoder
+    return lambda: kept(name, lambda: PieceEncoder(shared.value))
