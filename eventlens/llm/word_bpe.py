@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
 from math import inf
 from uuid import uuid4
 
@@ -32,12 +31,15 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from eventlens.llm.tables import read
+from eventlens.llm.workers import kept
 
 WORD_END = "</w>"
 #: Stands for the word end while a word is searched; not a byte symbol.
 _END = ""
-#: Texts without white space that a Python worker remembers.
-MEMO = 600_000
+#: Bytes of the words that a Python worker remembers with their ids and tokens, about.
+MEMO_CHARS = 80_000_000
+#: What a remembered word takes besides its characters.
+ENTRY_CHARS = 300
 #: Python splits words at these, Unicode doesn't.
 _NOT_BLANK = "\x1c\x1d\x1e\x1f"
 
@@ -73,6 +75,7 @@ class WordBpe:
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._special_pairs = {text: (f" {number}", f" {text}") for text, number in self.specials.items()}
         self._split = regex.compile(split)
         self._normalise = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
         self._bytes = {i: ord(c) for i, c in enumerate(byte_symbols())}
@@ -147,15 +150,13 @@ class WordBpe:
         """Ids and tokens of text without white space, each after a blank."""
         words = self._split.findall(part) if is_plain(part) else [w for w, _ in self._cut(part)]
         tokens = [t for word in words for t in self.word(word)]
-        found = self.memo[part] = "".join([self._ids[t] for t in tokens]), "".join([self._names[t] for t in tokens])
+        found = "".join([self._ids[t] for t in tokens]), "".join([self._names[t] for t in tokens])
+        self._room -= len(part) + len(found[0]) + len(found[1]) + ENTRY_CHARS
+        if self._room < 0:
+            self._forget()
+        self.memo[part] = found
         return found
 
-    def _parts(self, text: str) -> list[str]:
-        """The text cut at white space and special tokens; the latter stay as they are written."""
-        if "<|" in text and self.specials:
-            return [p for t in self._special.split(text) for p in ([t] if t in self.specials else self._plain(t))]
-        return self._plain(text)
-
     def _plain(self, text: str) -> list[str]:
         if is_plain(text):
             return text.lower().split()
@@ -167,22 +168,28 @@ class WordBpe:
         Special tokens written out in the text become their ids, as tokenizer
         libraries do by default. Null is an empty text and has no tokens.
         """
-        if len(self.memo) > MEMO:
-            self._forget()
-        parts = self._parts(text or "")
+        text = text or ""
+        if "<|" in text and self.specials:
+            found = []
+            for part in self._special.split(text):
+                found += [self._special_pairs[part]] if part in self.specials else self._encoded(part)
+        else:
+            found = self._encoded(text)
+        return "".join([ids for ids, _ in found])[1:], "".join([tokens for _, tokens in found])[1:]
+
+    def _encoded(self, text: str) -> list[tuple[str, str]]:
+        """Ids and tokens of the parts between white space, of text without special tokens."""
+        parts = self._plain(text)
         found = list(map(self.memo.get, parts))
         if None in found:
             found = [pair or self.memo.get(part) or self._remember(part) for part, pair in zip(parts, found, strict=True)]
-        return "".join([ids for ids, _ in found])[1:], "".join([tokens for _, tokens in found])[1:]
+        return found
 
     def _forget(self) -> None:
-        """Drop what was remembered, but for special tokens."""
+        """Drop what was remembered."""
         self._follows: dict[int, bool] = {}
-        self.memo = {text: (f" {number}", f" {text}") for text, number in self.specials.items()}
-
-
-#: The encoder of this Python worker; workers outlive their tasks.
-_encoders: dict[str, WordBpe] = {}
+        self.memo: dict[str, tuple[str, str]] = {}
+        self._room = MEMO_CHARS
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True) -> DataFrame:
@@ -196,25 +203,20 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     name = uuid4().hex
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if name not in _encoders:
-            _encoders.clear()
-            _encoders[name] = WordBpe(shared.value)
-        encoder = _encoders[name]
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids, decoded = encoder.encode(text)
-                n = ids.count(" ") + 1 if ids else 0
-                digests = (hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in (ids, decoded))
-                rows.append((doc_id, n, *digests, *([np.fromstring(ids, np.int32, sep=" ")] if with_ids else [])))
-            columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["token_ids"] if with_ids else [])]
-            yield pd.DataFrame(rows, columns=columns)
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInPandas(encode, schema + (", token_ids array<int>" if with_ids else ""))
+
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder, rows = kept(name, lambda: WordBpe(shared.value)), []
+        for text in texts:
+            ids, decoded = encoder.encode(text)
+            digests = (hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in (ids, decoded))
+            token_ids = [np.fromstring(ids, np.int32, sep=" ")] if with_ids else []
+            rows.append((ids.count(" ") + 1 if ids else 0, *digests, *token_ids))
+        return pd.DataFrame(rows, columns=columns)
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", token_ids array<int>" if with_ids else "")
+    columns = [column.split()[0] for column in schema.split(", ")]
+    encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.pandas_udf(encode, schema)("text").alias("encoded"))
+    return encoded.select("doc_id", "encoded.*")
 
 
 def word_bpe_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
