@@ -13,17 +13,19 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import accumulate
 from uuid import uuid4
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.tables import read
+from eventlens.llm.workers import kept
 
 #: Edited words allowed per item word.
 EDIT_SHARE = 0.15
@@ -37,7 +39,7 @@ _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u
 _WORD = re.compile(r"\w+")
 _UNSPACED_CHAR = re.compile(f"[{_UNSPACED}]")
 _WORD_OR_CHAR = re.compile(rf"[^\W{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
-MATCHES = "doc_id long, item_id long, edits int, n_item_words int, first_word int, last_word int"
+MATCH = "item_id long, edits int, n_item_words int, first_word int, last_word int"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -135,10 +137,6 @@ class ItemSearch:
         return out
 
 
-#: The block that this Python worker searched last; workers outlive their tasks.
-_searches: dict[str, ItemSearch] = {}
-
-
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.toLocalIterator():
@@ -151,6 +149,17 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]
         yield block
 
 
+def _search(block: Broadcast) -> Callable[[pd.Series], pd.Series]:
+    """A function that finds the items of a block, given with the search's settings, in texts."""
+    name, columns = uuid4().hex, [column.split()[0] for column in MATCH.split(", ")]
+
+    def search(texts: pd.Series) -> pd.Series:
+        items = kept(name, lambda: ItemSearch(*block.value))
+        return pd.Series([[dict(zip(columns, match, strict=True)) for match in items.matches(text)] for text in texts])
+
+    return search
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -175,22 +184,10 @@ def benchmark_matches(
     for block in _blocks(items, block_chars):
         shared = spark.sparkContext.broadcast((block, edit_share, least_words))
 
-        def search(batches: Iterator[pd.DataFrame], name=uuid4().hex, shared=shared) -> Iterator[pd.DataFrame]:
-            if name not in _searches:
-                _searches.clear()
-                _searches[name] = ItemSearch(*shared.value)
-            block_search = _searches[name]
-            for batch in batches:
-                rows = [
-                    (doc_id, *match)
-                    for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for match in block_search.matches(text)
-                ]
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in MATCHES.split(", ")])
-
-        found.append(docs.mapInPandas(search, MATCHES))
+        matches = F.explode(F.pandas_udf(_search(shared), f"array<struct<{MATCH}>>")("text"))
+        found.append(docs.select("doc_id", matches.alias("match")).select("doc_id", "match.*"))
     if not found:
-        return spark.createDataFrame([], MATCHES)
+        return spark.createDataFrame([], f"doc_id long, {MATCH}")
     return reduce(DataFrame.unionByName, found).distinct()
 
 
