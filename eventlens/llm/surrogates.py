@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hmac
 import re
+import secrets
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -240,14 +241,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     return drawn.upper() if value.isupper() and len(value) > 1 else drawn
 
 
-def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [
-            (doc_id, kind, value)
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-            for kind, value in {(kind, value) for _, _, kind, value in entities(text)}
-        ]
-        yield pd.DataFrame(rows, columns=["doc_id", "kind", "value"])
+def _found(texts: pd.Series) -> pd.Series:
+    """The distinct entities of each text."""
+    found = ({(kind, value) for _, _, kind, value in entities(text)} for text in texts)
+    return pd.Series([[{"kind": kind, "value": value} for kind, value in pairs] for pairs in found])
 
 
 def _replacements(values: DataFrame, key: bytes) -> DataFrame:
@@ -311,7 +308,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     be kept secret; the same key and corpus give the same surrogates.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    found = keep(docs.select(doc_id, "text").mapInPandas(_found, "doc_id long, kind string, value string"), "entities")
+    entity = F.explode(F.pandas_udf(_found, "array<struct<kind: string, value: string>>")("text")).alias("entity")
+    found = keep(docs.select(doc_id, entity).select("doc_id", "entity.*"), "entities")
     replacements = _replacements(found.select("kind", "value").distinct(), key)
     per_document = (
         found.distinct()
@@ -321,11 +319,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     )
     joined = docs.join(per_document, docs["doc_id"].cast("long").eqNullSafe(per_document["doc_id"]), "left")
     others = [docs[c] for c in docs.columns if c not in ("text", "n_entities")]
-    replaced = F.pandas_udf(_replaced, "text string, n_entities int")
-    new = replaced(docs["text"], per_document["pairs"]).alias("new")
-    return joined.select(*others, new).select(*[c for c in docs.columns if c not in ("text", "n_entities")], "new.*")
+    new = F.pandas_udf(_replaced, "text string, n_entities int")(docs["text"], per_document["pairs"])
+    return joined.select(*others, *[new[c].alias(c) for c in ("text", "n_entities")])
 
 
-def documents_without_personal_data(spark: SparkSession, base_dir: str, key: bytes = b"documents") -> DataFrame:
-    """The ``documents`` table with personal data replaced by surrogates."""
-    return replace_personal_data(read(spark, base_dir, "documents"), key)
+def documents_without_personal_data(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
+    """The ``documents`` table with personal data replaced by surrogates; without a ``key``, a new one is drawn."""
+    return replace_personal_data(read(spark, base_dir, "documents"), key or secrets.token_bytes(32))
