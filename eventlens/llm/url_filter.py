@@ -3,7 +3,8 @@
 A page that a rule fits gets that rule's verdict. Every other page is judged by
 its host. Trust starts at hosts with allowed pages and flows along links:
 what good hosts link to is good. Distrust starts at hosts with blocked pages and
-flows against links: who links to bad hosts is bad. A host also counts as linked
+flows against links: who links to bad hosts is bad, by the share of such links among
+all its links, however many others do the same. A host also counts as linked
 with its parent domain, both ways, unless other hosts share that domain: they can
 belong to strangers, as on blog services, and then only real links count. A host
 is blocked if its distrust exceeds its trust by more than a small margin.
@@ -31,13 +32,13 @@ RULES: dict[str, str] = {
 
 #: Share of a host's score that it passes on.
 DAMPING = 0.85
-#: Scores are final once all of them together change by less in a few rounds.
+#: Scores are final once all of them together grow by a smaller share in a few rounds.
 TOLERANCE = 1e-4
 #: Rounds between two written tables of scores.
 ROUNDS_KEPT = 4
 
-#: A host is blocked if its distrust exceeds its trust by more than this. A
-#: host with blocked pages only has at least 0.15.
+#: A host is blocked if its distrust exceeds its trust by more than this. A host with
+#: blocked pages only has at least 0.15, and one that links to it with one in 130 links has 0.001.
 LEAST_DISTRUST = 0.001
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -99,15 +100,12 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, to
     What is still missing then is about as much as the last change.
     """
     out = links.groupBy("src").agg(F.sum("weight").alias("sent"))
-    into = links.groupBy("dst").agg(F.sum("weight").alias("received"))
-    shares = links.join(out, "src").join(into, "dst")
+    shares = links.join(out, "src").withColumn("share", F.col("weight") / F.col("sent"))
     arcs = keep(
         shares.select(
-            F.col("src").alias("host"), F.col("dst").alias("to"),
-            (F.col("weight") / F.col("sent")).alias("trust_share"), F.lit(0.0).alias("distrust_share"),
+            F.col("src").alias("host"), F.col("dst").alias("to"), F.col("share").alias("trust_share"), F.lit(0.0).alias("distrust_share"),
         ).unionByName(shares.select(
-            F.col("dst").alias("host"), F.col("src").alias("to"),
-            F.lit(0.0).alias("trust_share"), (F.col("weight") / F.col("received")).alias("distrust_share"),
+            F.col("dst").alias("host"), F.col("src").alias("to"), F.lit(0.0).alias("trust_share"), F.col("share").alias("distrust_share"),
         )),
         "host-arcs",
     )
@@ -124,7 +122,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, to
             scores = passed.unionByName(restart).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         scores = keep(scores, "host-scores")
         now = scores.agg(total).first()[0]
-        if now - before < tolerance:
+        if now - before <= tolerance * now:
             return scores
         before = now
 
