@@ -316,6 +316,7 @@ def _links_by_block(docs: DataFrame, threshold: float) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("group", "low", "high", "doc_id", "component", "shingles")
+        .repartition("group", "low", "high")  # else all pairs of blocks of a group stay in the task of the last join
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
