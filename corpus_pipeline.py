@@ -8,6 +8,7 @@ without a ``doc_id`` can't be judged by id; they pass the filters.
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,10 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def anonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced; ``n_chars`` follows the new text.
 
-    The key comes from ``SURROGATE_KEY``; without it, surrogates can be computed by others.
+    The key comes from ``SURROGATE_KEY``. Without it, each run draws a new one, and
+    surrogates differ between runs.
     """
-    key = os.environ.get("SURROGATE_KEY", "documents").encode()
+    key = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
     replaced = replace_personal_data(docs, key).withColumn("n_chars", F.length("text").cast("long"))
     return replaced.select(docs.columns)
 
