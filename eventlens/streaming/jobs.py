@@ -29,6 +29,7 @@ from eventlens.operators.ranking import top_n_per_window
 from eventlens.sources import access_log
 from eventlens.sources.feeds import SCHEMAS, with_event_time
 from eventlens.sources.sinks import append_batch_once
+from eventlens.streaming.sliding import sliding_counts_stream
 
 SAFE_DELAY = "6 hours"
 
@@ -123,41 +124,27 @@ def rank_batches(sink_dir: str, key: str, n: int):
 # Web log ---------------------------------------------------------------
 
 
-def page_counts_stream(
-    log: DataFrame, delay_s: int = 1, size: str = "10 minutes", slide: str = "5 seconds", size_s: int = 600
-) -> DataFrame:
-    """Page requests per URL and sliding window, appended once each window closes.
-
-    The replay filter drops rows behind the watermark, so the watermark trails
-    the newest time by ``delay_s`` plus one window length: a row is then only
-    dropped when it is late for every window holding it, and windows close one
-    window length later than ``delay_s`` alone would close them. Output:
-    ``window_end, url, cnt``.
-    """
-    req = access_log.parsed_requests(log, dedupe=False).filter(is_page_request()).select("seq", "url", "ts")
-    req = req.withWatermark("ts", f"{delay_s + size_s} seconds").dropDuplicatesWithinWatermark(["seq"])
-    counts = req.groupBy(F.window("ts", size, slide).alias("window"), "url").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(F.col("window.end").alias("window_end"), "url", "cnt")
+def page_counts_stream(log: DataFrame, delay_ms: int = 1000, size_s: int = 600, slide_s: int = 5) -> DataFrame:
+    """Page requests per URL and sliding window once it closes, to be added up by ``totals_handler``."""
+    requests = access_log.parsed_requests(log, dedupe=False).filter(is_page_request())
+    return sliding_counts_stream(requests, ["url"], size_s * 1000, slide_s * 1000, delay_ms)
 
 
 # Marketing -------------------------------------------------------------
 
 
-def channel_counts_stream(marketing: DataFrame, delay_ms: int = 1, size_s: int = 3600) -> DataFrame:
-    """Actions per channel and behaviour per sliding hour (5 s slide), appended when final.
+def channel_counts_stream(marketing: DataFrame, delay_ms: int = 1, size_s: int = 3600, slide_s: int = 5) -> DataFrame:
+    """Actions but uninstalls per channel, behaviour and sliding window, to be added up by ``totals_handler``."""
+    rows = marketing.filter(~F.col("behavior").eqNullSafe(F.lit("UNINSTALL")))
+    return sliding_counts_stream(rows, ["channel", "behavior"], size_s * 1000, slide_s * 1000, delay_ms)
 
-    As in ``page_counts_stream``, the watermark trails by the delay plus one
-    window length so that the replay filter only drops rows late for every
-    window. Output: ``window_end, channel, behavior, cnt``.
-    """
-    rows = marketing.filter(~F.col("behavior").eqNullSafe(F.lit("UNINSTALL"))).select(
-        "seq", "channel", "behavior", "ts"
-    )
-    rows = rows.withWatermark("ts", f"{size_s * 1000 + delay_ms} milliseconds").dropDuplicatesWithinWatermark(["seq"])
-    counts = rows.groupBy(F.window("ts", f"{size_s} seconds", "5 seconds").alias("window"), "channel", "behavior").agg(
-        F.count(F.lit(1)).alias("cnt")
+
+def marketing_totals_stream(marketing: DataFrame, delay_ms: int = 1, size_s: int = 3600, slide_s: int = 5) -> DataFrame:
+    """All actions but uninstalls per sliding window, to be added up by ``totals_handler``."""
+    rows = marketing.filter(~F.col("behavior").eqNullSafe(F.lit("UNINSTALL"))).withColumns(
+        {"channel": F.lit("total"), "behavior": F.lit("total")}
     )
-    return counts.select(F.col("window.end").alias("window_end"), "channel", "behavior", "cnt")
+    return sliding_counts_stream(rows, ["channel", "behavior"], size_s * 1000, slide_s * 1000, delay_ms)
 
 
 # Payments --------------------------------------------------------------
