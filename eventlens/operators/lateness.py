@@ -18,6 +18,7 @@ from eventlens.operators.filters import is_page_request
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.operators.windows import interval_counts
 from eventlens.sources.access_log import parsed_requests
+from eventlens.sources.feeds import deliveries
 
 SEQS_PER_RANGE = 1 << 16
 MAX_RANGES = 1 << 16
@@ -63,8 +64,11 @@ def running_max_before(
 
 
 def page_requests(log: DataFrame) -> DataFrame:
-    """Page GET requests of good lines: ``seq, ip, ts, url``."""
-    return parsed_requests(log).filter(is_page_request()).select("seq", "ip", "ts", "url")
+    """Page GET requests of good lines: ``seq, ip, ts, url``.
+
+    Replays are dropped after the filter, so that only these columns are shuffled.
+    """
+    return deliveries(parsed_requests(log, dedupe=False).filter(is_page_request()).select("seq", "ip", "ts", "url"))
 
 
 def _with_epoch(requests: DataFrame) -> DataFrame:
@@ -106,7 +110,11 @@ def late_events(
     log: DataFrame, size_s: int = 600, slide_s: int = 5, lateness_s: int = 60, judged: DataFrame | None = None
 ) -> DataFrame:
     """Requests late for every window holding them: ``seq, url, ts, max_seen_ts``."""
-    judged = judged_requests(log) if judged is None else judged
+    return too_late(judged_requests(log) if judged is None else judged, size_s, slide_s, lateness_s)
+
+
+def too_late(judged: DataFrame, size_s: int, slide_s: int, lateness_s: int) -> DataFrame:
+    """The judged requests whose last window was closed for good: ``seq, url, ts, max_seen_ts``."""
     last_end = F.floor(F.col("epoch_s") / slide_s).cast("long") * slide_s + size_s
     return judged.filter(F.col("max_s") > last_end + lateness_s).select(
         "seq", "url", "ts", F.timestamp_seconds("max_s").alias("max_seen_ts")

@@ -10,7 +10,7 @@ a quarantine with a reason, ``short`` or ``bad_time``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_tokens, token, whole_number
@@ -62,17 +62,16 @@ def classified(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return t.withColumn("reason", reason)
 
 
+def request_columns() -> list[Column]:
+    """``ip, user_id, ts, method, url`` of a classified good line."""
+    fields = {"ip": 0, "user_id": 1, "method": 5, "url": 6}
+    ip, user_id, method, url = (token("tokens", i).alias(name) for name, i in fields.items())
+    return [ip, user_id, F.col("ts"), method, url]
+
+
 def parsed_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Good lines as ``seq, ip, user_id, ts, method, url``."""
-    c = classified(log, dedupe).filter(F.col("reason").isNull())
-    return c.select(
-        "seq",
-        token("tokens", 0).alias("ip"),
-        token("tokens", 1).alias("user_id"),
-        "ts",
-        token("tokens", 5).alias("method"),
-        token("tokens", 6).alias("url"),
-    )
+    return classified(log, dedupe).filter(F.col("reason").isNull()).select("seq", *request_columns())
 
 
 def quarantine(log: DataFrame) -> DataFrame:
