@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.filters import drop_behavior
 from eventlens.operators.windows import sliding_counts
+from eventlens.sources.feeds import deliveries
 
 HOUR_MS = 3_600_000
 SECOND_MS = 1_000
@@ -40,3 +41,12 @@ def marketing_totals(
     return counts.select(
         "window_end", F.lit("total").alias("channel"), F.lit("total").alias("behavior"), "cnt"
     )
+
+
+def channel_conversion(marketing: DataFrame) -> DataFrame:
+    """``day, channel, clicks, installs, installs_per_click``; the last is NULL on a day without clicks."""
+    wanted = marketing.filter(F.col("behavior").isin("CLICK", "INSTALL")).select("seq", "channel", "behavior", "ts")
+    counts = deliveries(wanted).groupBy(F.to_date("ts").alias("day"), "channel").agg(
+        F.count_if(F.col("behavior") == "CLICK").alias("clicks"), F.count_if(F.col("behavior") == "INSTALL").alias("installs")
+    )
+    return counts.withColumn("installs_per_click", F.when(F.col("clicks") > 0, F.col("installs") / F.col("clicks")))

@@ -59,3 +59,19 @@ def order_timeouts(orders: DataFrame, within_s: int = PAY_LIMIT_S) -> DataFrame:
     """Creates not paid in time: ``order_id, create_seq, create_ts, deadline``."""
     status = order_payment_status(orders, within_s)
     return status.filter(F.col("status") == "timeout").select("order_id", "create_seq", "create_ts", "deadline")
+
+
+def payment_latency(orders: DataFrame, within_s: int = PAY_LIMIT_S) -> DataFrame:
+    """``day, paid, p50_s, p90_s, p99_s`` of paid orders by their day of creation.
+
+    A quantile is the smallest delay that so many of the day's delays don't exceed. Delays are
+    whole seconds below the limit, so a day's counts by delay are a small table.
+    """
+    paid = order_payment_status(orders, within_s).filter(F.col("status") == "paid").select(
+        F.to_date("create_ts").alias("day"), (F.unix_seconds("pay_ts") - F.unix_seconds("create_ts")).alias("delay_s")
+    )
+    quantile = "percentile_disc({}) WITHIN GROUP (ORDER BY delay_s)"
+    return paid.groupBy("day").agg(
+        F.count("*").alias("paid"),
+        *[F.expr(quantile.format(q)).cast("long").alias(name) for name, q in (("p50_s", 0.5), ("p90_s", 0.9), ("p99_s", 0.99))],
+    )

@@ -34,3 +34,8 @@ def channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def marketing_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All actions but uninstalls per sliding hour (5 s slide)."""
     return marketing.marketing_totals(_marketing(spark, base_dir))
+
+
+def channel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, installs and installs per click of each channel and day."""
+    return marketing.channel_conversion(_marketing(spark, base_dir))

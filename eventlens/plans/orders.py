@@ -108,3 +108,8 @@ def payment_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("status") == "timeout", True)).alias("timeouts"),
         F.count(F.when((F.col("status") == "paid") & F.col("has_receipt"), True)).alias("receipted"),
     )
+
+
+def order_payment_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of creation, exact quantiles of the seconds that paid orders took."""
+    return orders.payment_latency(_orders(spark, base_dir))
