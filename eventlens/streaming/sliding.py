@@ -44,8 +44,8 @@ class PaneCounts(StatefulProcessor):
         self.closed = handle.getValueState("closed", "last_end long")
 
     def _advance(self, key: tuple, watermark_ms: int, rows: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
-        """Write the windows that ended before the watermark, then count new rows for the others."""
-        k, last = self.panes_per_window, (watermark_ms - 1) // self.slide_ms
+        """Write the windows that the watermark has reached the end of, then count new rows for the others."""
+        k, last = self.panes_per_window, watermark_ms // self.slide_ms
         panes = dict(self.panes.get()) if self.panes.exists() else {}
         if panes:
             first = max(self.closed.get()[0], min(panes)) + 1
@@ -67,6 +67,7 @@ class PaneCounts(StatefulProcessor):
         if panes:
             self.panes.put([*panes.items()])
             self.closed.update((last,))
+            # Timers up to the watermark go off in this batch; this one has to be later.
             self.handle.registerTimer((max(last, min(panes)) + 1) * self.slide_ms)
         else:
             self.panes.clear()
