@@ -37,7 +37,7 @@ from eventlens.llm.workers import kept
 #: Token ends that a piece of the merge reads.
 PIECE = 1 << 14
 #: Bytes of text in a block, about; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 
