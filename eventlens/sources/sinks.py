@@ -100,24 +100,6 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(*committed)
 
 
-def committed_versions(spark: SparkSession, table_dir: str, part: str = "") -> dict[tuple[str, int], str]:
-    """Committed versions of an upserted table, oldest first: job and batch id, and the version's folder.
-
-    A version counts once its ``part``, the last one written, has committed.
-    """
-    found = {}
-    for name in folder_names(spark, table_dir):
-        if is_committed(spark, os.path.join(table_dir, name, part)):
-            _, run, batch_id, _ = name.split("_")
-            found.setdefault((run, int(batch_id)), os.path.join(table_dir, name))
-    return found
-
-
-def new_version(df: DataFrame, table_dir: str, batch_id: int, after: int) -> str:
-    """The folder for the version that ``df`` makes of a table with ``after`` committed versions."""
-    return os.path.join(table_dir, f"{after:012d}_{run_of(df)}_{int(batch_id)}_{uuid.uuid4().hex}")
-
-
 def route_by_status(
     df: DataFrame,
     folder: str,

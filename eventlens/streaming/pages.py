@@ -1,74 +1,72 @@
 """Hot pages on a stream, revised as late rows change closed windows.
 
-Window counts run in update mode, so every micro-batch carries the new count
-of each (window, url) it changed. Counts only grow, so a window's new top
-``n`` lies among its previous top ``n`` and its changed URLs; each batch
-re-ranks just those candidates, appends the changed rankings as revisions
-(once per batch id), and writes the current rankings as a new version.
-Storage per version is ``n`` rows per window, bounded by the time span, not
-by the data volume.
+A window is ranked once the watermark reaches its end. For a minute more, late requests
+still count, and each micro-batch that has some ranks the windows they changed again.
+
+Both tables grow by what a micro-batch changed and nothing is written twice. Counts
+only grow, so the largest count of a page in a window is its current one. A
+ranking is replaced as a whole by the window's next revision.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.filters import is_page_request
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.sources import access_log
-from eventlens.sources.sinks import append_batch_once, committed_versions, new_version, run_of, write_table
+from eventlens.sources.sinks import append_batch_once, read_batches
+from eventlens.streaming.sliding import sliding_counts_stream
+
+COUNTS, RANKINGS = "counts", "rankings"
 
 
-def page_counts_update_stream(
-    log: DataFrame, delay_s: int = 1, lateness_s: int = 60, size_s: int = 600, slide_s: int = 5
+def revised_page_counts_stream(
+    log: DataFrame, delay_ms: int = 1000, lateness_s: int = 60, size_s: int = 600, slide_s: int = 5
 ) -> DataFrame:
-    """Running page counts per sliding window, emitted on every change (update mode).
+    """Shares of page counts per sliding window, when it closes and whenever late requests change it."""
+    requests = access_log.parsed_requests(log, dedupe=False).filter(is_page_request())
+    return sliding_counts_stream(requests, ["url"], size_s * 1000, slide_s * 1000, delay_ms, lateness_s * 1000)
+
+
+def page_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current counts of closed windows: ``window_end, url, cnt``."""
+    shares = read_batches(spark, os.path.join(folder, COUNTS)).groupBy("window_end", "url", "share").agg(F.max("n").alias("n"))
+    return shares.groupBy("window_end", "url").agg(F.sum("n").alias("cnt"))
+
+
+def ranking_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ranking of every closed window: ``window_end, rank, url, cnt, revision``."""
+    return read_batches(spark, os.path.join(folder, RANKINGS))
+
+
+def current_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The last ranking of every closed window: ``window_end, rank, url, cnt``."""
+    revisions = ranking_revisions(spark, folder).withColumn("last", F.max("revision").over(Window.partitionBy("window_end")))
+    return revisions.filter("revision = last").select("window_end", "rank", "url", "cnt")
+
+
+def rankings_handler(folder: str, n: int = 3) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that adds changed counts and the new rankings of their windows, once per batch.
 
-    The watermark trails the newest time by the delay, the lateness and one
-    window length, so the replay filter never drops a row that can still
-    count in one of its windows. Output: ``window_end, url, cnt``.
+    Takes ``revised_page_counts_stream``. A folder belongs to one streaming query; the
+    micro-batch's number is the revision.
     """
-    req = access_log.parsed_requests(log, dedupe=False).filter(is_page_request()).select("seq", "url", "ts")
-    req = req.withWatermark("ts", f"{delay_s + lateness_s + size_s} seconds").dropDuplicatesWithinWatermark(["seq"])
-    counts = req.groupBy(F.window("ts", f"{size_s} seconds", f"{slide_s} seconds").alias("window"), "url").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    return counts.select(F.col("window.end").alias("window_end"), "url", "cnt")
-
-
-def current_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame | None:
-    """The latest committed rankings, ``window_end, rank, url, cnt``, or None."""
-    versions = committed_versions(spark, rankings_dir)
-    return spark.read.parquet(list(versions.values())[-1]) if versions else None
-
-
-def revise_rankings(batch: DataFrame, batch_id: int, rankings_dir: str, revisions_dir: str, n: int = 3) -> None:
-    """Re-rank the windows a batch of updated counts touched; idempotent per batch id."""
-    spark = batch.sparkSession
-    versions = committed_versions(spark, rankings_dir)
-    if (run_of(batch), batch_id) in versions:
-        return
-    target = new_version(batch, rankings_dir, batch_id, len(versions))
-    changed = batch.select("window_end", "url", "cnt").persist()
-    prev = current_rankings(spark, rankings_dir)
-    touched = changed.select("window_end").distinct()
-    if prev is not None:
-        prior = prev.join(touched, "window_end", "left_semi").select("window_end", "url", "cnt")
-        candidates = prior.unionByName(changed).groupBy("window_end", "url").agg(F.max("cnt").alias("cnt"))
-    else:
-        candidates = changed
-    revised = top_n_per_window(candidates, "url", n)
-    append_batch_once(revised.withColumn("revision", F.lit(int(batch_id))), revisions_dir, batch_id)
-    kept = revised if prev is None else prev.join(touched, "window_end", "left_anti").unionByName(revised)
-    write_table(kept, target)
-    changed.unpersist()
-
-
-def revision_handler(rankings_dir: str, revisions_dir: str, n: int = 3):
-    """A ``foreachBatch`` handler for ``page_counts_update_stream``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        revise_rankings(batch, batch_id, rankings_dir, revisions_dir, n)
+        append_batch_once(batch, os.path.join(folder, COUNTS), batch_id)
+        changed = batch.select("window_end").distinct().persist()
+        try:
+            first = changed.agg(F.min("window_end")).first()[0]
+            # Files of windows before the first changed one are skipped by their statistics.
+            counts = page_counts(batch.sparkSession, folder).filter(F.col("window_end") >= F.lit(first))
+            ranked = top_n_per_window(counts.join(changed, "window_end", "left_semi"), "url", n)
+            append_batch_once(ranked.withColumn("revision", F.lit(batch_id)), os.path.join(folder, RANKINGS), batch_id)
+        finally:
+            changed.unpersist()
 
     return handle

@@ -6,7 +6,7 @@ window ends), and a window's count is the sum of its panes once the watermark
 has passed its end.
 
 A row that is late for its first windows can still count in its last ones. So the
-event time given to Spark is the end of the row's last window, and the delay is
+event time given to Spark is when the row's last window ends, and the delay is
 longer by the same amount. The watermark stays where the delay puts it, but only
 rows that are late for all their windows are dropped. The same holds for the
 memory of replays, which outlives a short delay.
@@ -33,42 +33,59 @@ SHARES = 8
 
 
 class PaneCounts(StatefulProcessor):
-    """Counts rows per pane, and writes window counts as the watermark passes their ends."""
+    """Counts rows per pane, and writes window counts when the watermark reaches their ends.
 
-    def __init__(self, keys: Sequence[str], size_ms: int, slide_ms: int):
-        self.keys, self.panes_per_window, self.slide_ms = list(keys), size_ms // slide_ms, slide_ms
+    For ``lateness_ms`` more, rows still count, and each micro-batch that has some writes
+    the windows they changed again.
+    """
+
+    def __init__(self, keys: Sequence[str], size_ms: int, slide_ms: int, lateness_ms: int):
+        self.keys, self.slide_ms = list(keys), slide_ms
+        self.panes_per_window, self.late_panes = size_ms // slide_ms, -(-lateness_ms // slide_ms)
+        self.lateness_ms = lateness_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.panes = handle.getListState("panes", "pane long, n long")
         self.closed = handle.getValueState("closed", "last_end long")
 
+    def _counts(self, key: tuple, panes: dict[int, int], ends: np.ndarray) -> pd.DataFrame:
+        """The counts above 0 of the windows with these ends."""
+        places, counts = np.array([*panes], np.int64), np.array([*panes.values()], np.int64)
+        order = np.argsort(places)
+        until = np.append(0, np.cumsum(counts[order]))
+        before = (np.searchsorted(places[order], edge) for edge in (ends, ends - self.panes_per_window))
+        n = until[next(before)] - until[next(before)]
+        found = pd.DataFrame({"window_end": pd.to_datetime(ends[n > 0] * self.slide_ms, unit="ms"), "n": n[n > 0], "share": key[0]})
+        for name, value in zip(self.keys, key[1:], strict=True):
+            found[name] = pd.Series([value] * len(found), dtype=object)
+        return found
+
     def _advance(self, key: tuple, watermark_ms: int, rows: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
         """Write the windows that the watermark has reached the end of, then count new rows for the others."""
         k, last = self.panes_per_window, watermark_ms // self.slide_ms
         panes = dict(self.panes.get()) if self.panes.exists() else {}
         if panes:
             first = max(self.closed.get()[0], min(panes)) + 1
-            ends = np.arange(first, min(last, max(panes) + k) + 1)
-            places, counts = np.array([*panes]), np.array([*panes.values()])
-            order = np.argsort(places)
-            until = np.append(0, np.cumsum(counts[order]))
-            n = until[np.searchsorted(places[order], ends)] - until[np.searchsorted(places[order], ends - k)]
-            found = pd.DataFrame({"window_end": pd.to_datetime(ends[n > 0] * self.slide_ms, unit="ms"), "n": n[n > 0]})
-            for name, value in zip(self.keys, key[1:], strict=True):
-                found[name] = pd.Series([value] * len(found), dtype=object)
-            yield found
+            yield self._counts(key, panes, np.arange(first, min(last, max(panes) + k) + 1))
         if rows is not None:
-            for pane, n in (rows["epoch_ms"] // self.slide_ms).value_counts().items():
+            new = (rows["epoch_ms"] // self.slide_ms).value_counts()
+            for pane, n in new.items():
                 panes[int(pane)] = panes.get(int(pane), 0) + int(n)
-        panes = {pane: n for pane, n in panes.items() if pane + k > last}
+            # Closed windows take late rows as long as their end is at most the lateness behind.
+            still = -(-(watermark_ms + 1 - self.lateness_ms) // self.slide_ms)
+            changed = {end for pane in new.index for end in range(max(pane + 1, still), min(pane + k, last) + 1)}
+            if changed:
+                yield self._counts(key, panes, np.array(sorted(changed)))
+        panes = {pane: n for pane, n in panes.items() if pane + k + self.late_panes > last}
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
         if panes:
             self.panes.put([*panes.items()])
             self.closed.update((last,))
             # Timers up to the watermark go off in this batch; this one has to be later.
-            self.handle.registerTimer((max(last, min(panes)) + 1) * self.slide_ms)
+            is_open = max(panes) + k > last
+            self.handle.registerTimer((max(last, min(panes)) + 1 if is_open else min(panes) + k + self.late_panes) * self.slide_ms)
         else:
             self.panes.clear()
             self.closed.clear()
@@ -84,24 +101,31 @@ class PaneCounts(StatefulProcessor):
 
 
 def sliding_counts_stream(
-    rows: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, delay_ms: int, shares: int = SHARES
+    rows: DataFrame,
+    keys: Sequence[str],
+    size_ms: int,
+    slide_ms: int,
+    delay_ms: int,
+    lateness_ms: int = 0,
+    shares: int = SHARES,
 ) -> DataFrame:
-    """Shares of final window counts: ``window_end, n`` and the text columns ``keys``.
+    """Shares of window counts: ``window_end, n, share`` and the text columns ``keys``.
 
     ``rows`` is a stream with ``seq``, ``ts`` and the keys. The watermark trails the
-    largest ``ts`` by ``delay_ms``. Replays count once. Write the result with ``totals_handler``.
+    largest ``ts`` by ``delay_ms``. Replays count once. Without lateness, counts are
+    final; write them with ``totals_handler``.
     """
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    last_end = F.timestamp_millis(F.unix_millis("ts") + size_ms)
+    useful_ms = size_ms + lateness_ms
     timed = (
-        rows.select("seq", *keys, F.unix_millis("ts").alias("epoch_ms"), last_end.alias("last_end"))
-        .withWatermark("last_end", f"{size_ms + delay_ms} milliseconds")
+        rows.select("seq", *keys, F.unix_millis("ts").alias("epoch_ms"), F.timestamp_millis(F.unix_millis("ts") + useful_ms).alias("useful_until"))
+        .withWatermark("useful_until", f"{useful_ms + delay_ms} milliseconds")
         .dropDuplicatesWithinWatermark(["seq"])
-        .withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(shares)))
+        .withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(shares)).cast("int"))
     )
-    schema = "window_end timestamp, n long" + "".join(f", {key} string" for key in keys)
+    schema = "window_end timestamp, n long, share int" + "".join(f", {key} string" for key in keys)
     return timed.groupBy("share", *keys).transformWithStateInPandas(
-        PaneCounts(keys, size_ms, slide_ms), schema, "Append", "EventTime"
+        PaneCounts(keys, size_ms, slide_ms, lateness_ms), schema, "Append", "EventTime"
     )
 
 
@@ -109,7 +133,7 @@ def totals_handler(sink_dir: str):
     """A micro-batch handler that adds up the shares of each window and appends them as ``cnt``, once per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = [c for c in batch.columns if c != "n"]
+        keys = [c for c in batch.columns if c not in ("n", "share")]
         append_batch_once(batch.groupBy(*keys).agg(F.sum("n").alias("cnt")), sink_dir, batch_id)
 
     return handle

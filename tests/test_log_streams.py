@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from eventlens.operators.lateness import late_events
+from eventlens.operators.lateness import hot_pages, late_events, late_revision_counts
 from eventlens.session import new_run_dir
 from eventlens.sources.sinks import read_batches
-from eventlens.streaming import log_files
+from eventlens.streaming import log_files, pages
 from tests.streams import play
 
 
@@ -75,3 +75,20 @@ def test_late_requests_do_not_depend_on_the_parts(spark):
         parts[-1] = [*parts[-1], lines[1]]
         sink = play(spark, {"access_log": parts}, log_files.page_requests_stream, log_files.late_requests_handler)
         assert sorted(map(tuple, read_batches(spark, f"{sink}/late").collect())) == expected
+
+
+def test_late_requests_revise_closed_windows(spark):
+    """Request by request, the stream judges lateness as the batch jobs do; one comes late for its first windows only."""
+    lines = [line(0, 30, "/a"), line(0, 31, "/b"), line(11, 1, "/a"), line(1, 0, "/b"), line(0, 1, "/b"), line(12, 30, "/c"), line(1, 20, "/a")]
+    parts = [[(seq, text)] for seq, text in enumerate(lines)]
+    last = [(99, line(0).replace("02/11/2026", "02/11/2030").replace("/home", "/last"))]
+    sink = play(spark, {"access_log": [*parts, last]}, pages.revised_page_counts_stream, pages.rankings_handler)
+    log = spark.createDataFrame([row for part in parts for row in part], "seq long, line string")
+
+    def rows(df):
+        return sorted(map(tuple, df.where("url <> '/last'").collect()))
+
+    assert rows(pages.page_counts(spark, sink)) == rows(late_revision_counts(log).select("window_end", "url", "cnt"))
+    assert rows(pages.current_rankings(spark, sink)) == rows(hot_pages(log).select("window_end", "rank", "url", "cnt"))
+    revised = pages.ranking_revisions(spark, sink).selectExpr("window_end", "revision").distinct().groupBy("window_end").count()
+    assert {r["count"] for r in revised.collect()} >= {1, 2}
