@@ -72,17 +72,24 @@ def numbered_clicks(
     return numbered.filter(F.col("click_no") <= cap + 1).drop("slice", "before")
 
 
-def cap_clicks(clicks: DataFrame, cap: int = CAP, offset_s: int = DAY_OFFSET_S) -> DataFrame:
-    """Clicks that pass the daily cap, with ``local_day`` and ``click_no``."""
-    numbered = numbered_clicks(clicks, cap, offset_s=offset_s)
+def cap_clicks(
+    clicks: DataFrame, cap: int = CAP, offset_s: int = DAY_OFFSET_S, numbered: DataFrame | None = None
+) -> DataFrame:
+    """Clicks that pass the daily cap, with ``local_day`` and ``click_no``.
+
+    ``numbered`` may pass in the output of ``numbered_clicks``, such as a written table.
+    """
+    numbered = numbered_clicks(clicks, cap, offset_s=offset_s) if numbered is None else numbered
     return numbered.filter(F.col("click_no") <= cap).select(
         "seq", "user_id", "ad_id", "province", "city", "ts", "local_day", "click_no"
     )
 
 
-def blacklist_warnings(clicks: DataFrame, cap: int = CAP, offset_s: int = DAY_OFFSET_S) -> DataFrame:
+def blacklist_warnings(
+    clicks: DataFrame, cap: int = CAP, offset_s: int = DAY_OFFSET_S, numbered: DataFrame | None = None
+) -> DataFrame:
     """One warning per key and local day over the cap, at click ``cap + 1``."""
-    numbered = numbered_clicks(clicks, cap, offset_s=offset_s)
+    numbered = numbered_clicks(clicks, cap, offset_s=offset_s) if numbered is None else numbered
     return numbered.filter(F.col("click_no") == cap + 1).select(
         "user_id",
         "ad_id",
@@ -94,10 +101,10 @@ def blacklist_warnings(clicks: DataFrame, cap: int = CAP, offset_s: int = DAY_OF
 
 
 def province_click_counts(
-    clicks: DataFrame, cap: int = CAP, size_s: int = HOUR, slide_s: int = 5 * MINUTE
+    clicks: DataFrame, cap: int = CAP, size_s: int = HOUR, slide_s: int = 5 * MINUTE, numbered: DataFrame | None = None
 ) -> DataFrame:
     """Passed clicks per province and sliding window: ``window_end, province, cnt``."""
-    passed = cap_clicks(clicks, cap).select("seq", "province", F.unix_seconds("ts").alias("epoch_s"))
+    passed = cap_clicks(clicks, cap, numbered=numbered).select("seq", "province", F.unix_seconds("ts").alias("epoch_s"))
     return sliding_counts(passed, ["province"], "epoch_s", size_s, slide_s)
 
 

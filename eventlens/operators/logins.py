@@ -26,7 +26,9 @@ from eventlens.operators.sequences import (
     prefix_across_buckets,
     with_context,
 )
+from eventlens.session import new_run_dir
 from eventlens.sources.feeds import deliveries
+from eventlens.sources.sinks import write_table
 
 BUCKET_S = 900
 SEQ_BUCKET = 1 << 16
@@ -205,6 +207,7 @@ def login_fail_bursts(logins: DataFrame, within_s: int = 2, min_fails: int = 2)
     w = Window.partitionBy("user_id", BUCKET).orderBy("epoch_s", "seq")
     gap = (F.col("epoch_s") - F.lag("epoch_s").over(w)) > within_s
     flagged = rows.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).filter(~F.col(CONTEXT))
+    flagged = write_table(flagged, new_run_dir(flagged.sparkSession, "login-gaps"))
     pieces = prefix_across_buckets(flagged, ["user_id"], BUCKET, ["epoch_s", "seq"], "_new", "sum", "_piece")
     ordered = (
         pieces.select("user_id", "_piece", "epoch_s", "seq", "is_fail")

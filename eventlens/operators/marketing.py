@@ -31,11 +31,7 @@ def channel_counts(
 def marketing_totals(
     marketing: DataFrame, size_ms: int = HOUR_MS, slide_ms: int = 5 * SECOND_MS, drop: str = "UNINSTALL"
 ) -> DataFrame:
-    """All actions but ``drop`` per sliding window, labelled ``total``.
-
-    Without a key the per-window sweep runs over one ordered list of panes, at
-    most one row per slide of the covered time span.
-    """
+    """All actions but ``drop`` per sliding window, labelled ``total``."""
     rows = promotion_rows(marketing, drop)
     counts = sliding_counts(rows, [], "epoch_ms", size_ms, slide_ms, unit_s=0.001)
     return counts.select(

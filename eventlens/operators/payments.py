@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.filters import valid_payments
 from eventlens.operators.sequences import BUCKET, CONTEXT, prefix_across_buckets, with_context
+from eventlens.session import new_run_dir
 from eventlens.sources.feeds import deliveries
+from eventlens.sources.sinks import write_table
 
 JOIN_BUCKET_S = 3600
 RECONCILE_BUCKET_S = 3600
@@ -96,6 +98,7 @@ def reconcile(pays: DataFrame, receipts: DataFrame, wait_s: int = 5, bucket_s: i
     near = Window.partitionBy("tx_id", BUCKET).orderBy(*order)
     gap = F.col("s") - F.lag("s").over(near) > wait_s
     flagged = framed.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).filter(~F.col(CONTEXT))
+    flagged = write_table(flagged, new_run_dir(flagged.sparkSession, "payments-and-receipts"))
     pieces = prefix_across_buckets(flagged, ["tx_id"], BUCKET, order, "_new", "sum", "_piece")
     events = pieces.select("tx_id", "side", "seq", "s", "_piece")
     w = Window.partitionBy("tx_id", "_piece").orderBy(*order)

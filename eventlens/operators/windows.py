@@ -8,7 +8,8 @@ count of every end at once, and each count is expanded only over the run of
 ends where it holds (a sweep over panes; compare "No Pane, No Gain", SIGMOD
 Record 2005). Work grows with the rows plus the output, not with
 rows x windows per row, and the deltas are pre-aggregated map-side before the
-shuffle.
+shuffle. Window ends are cut into ranges that are swept apart, so that a busy key, or a
+total without any key, is spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import pane_index
 
 
+#: Window ends that are swept at once.
+RANGE_ENDS = 4096
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -75,22 +80,27 @@ def interval_counts(
     keys = list(keys)
     w = F.lit(1).cast("long") if weight is None else _col(weight).cast("long")
     lo, hi = _col(first_end), _col(last_end)
-    deltas = (
-        df.select(*keys, lo.alias("_lo"), hi.alias("_hi"), w.alias("_w"))
+    ranges = F.sequence(F.floor(F.col("_lo") / RANGE_ENDS), F.floor(F.col("_hi") / RANGE_ENDS))
+    in_range = (
+        df.select(*keys, lo.cast("long").alias("_lo"), hi.cast("long").alias("_hi"), w.alias("_w"))
         .filter(F.col("_lo") <= F.col("_hi"))
-        .select(
+        .select("*", F.explode(ranges).alias("_range"))
+    )
+    deltas = (
+        in_range.select(
             *keys,
+            "_range",
             F.inline(
                 F.array(
-                    F.struct(F.col("_lo").alias("idx"), F.col("_w").alias("d")),
-                    F.struct((F.col("_hi") + 1).alias("idx"), (-F.col("_w")).alias("d")),
+                    F.struct(F.greatest("_lo", F.col("_range") * RANGE_ENDS).alias("idx"), F.col("_w").alias("d")),
+                    F.struct((F.least("_hi", (F.col("_range") + 1) * RANGE_ENDS - 1) + 1).alias("idx"), (-F.col("_w")).alias("d")),
                 )
             ),
         )
-        .groupBy(*keys, "idx")
+        .groupBy(*keys, "_range", "idx")
         .agg(F.sum("d").alias("d"))
     )
-    order = Window.partitionBy(*keys).orderBy("idx")
+    order = Window.partitionBy(*keys, "_range").orderBy("idx")
     running = deltas.select(
         *keys,
         "idx",

@@ -29,11 +29,15 @@ def blacklist_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def province_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Capped clicks per province per sliding hour; warnings go to a side table."""
+    """Capped clicks per province per sliding hour; warnings go to a side table.
+
+    Clicks are numbered once, and both outputs read the written numbers.
+    """
     clicks = _clicks(spark, base_dir)
     run = new_run_dir(spark, "province_click_counts")
-    write_table(fraud.blacklist_warnings(clicks), os.path.join(run, "blacklist_warnings"))
-    return write_table(fraud.province_click_counts(clicks), os.path.join(run, "province_counts"))
+    numbered = write_table(fraud.numbered_clicks(clicks), os.path.join(run, "numbered_clicks"))
+    write_table(fraud.blacklist_warnings(clicks, numbered=numbered), os.path.join(run, "blacklist_warnings"))
+    return write_table(fraud.province_click_counts(clicks, numbered=numbered), os.path.join(run, "province_counts"))
 
 
 def click_cap_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Text-file sources: lines with their positions, delimited records, training rows.
 
 ``read_lines`` numbers lines 0, 1, ... over the files in path-name order without
-sending lines through Python or one task. The text source reads each file in
-splits; a line's number is its rank inside its split plus the lines of all
-earlier splits. Ranks come from a window per split (a split is at most
-``spark.sql.files.maxPartitionBytes``), and the per-split counts form a small
-table, one row per split, whose prefix sums are broadcast back.
+sending lines through Python, and without moving them. The text source reads each file
+in splits, and Spark's own row ids rise by one from line to line of a split. So a line's
+number is its id, shifted by what the first id of its split and the lines of all earlier
+splits say. That is a small table with one row per split.
 
 Delimited readers split lines without quoting rules, take fields as they are
 (no trimming or case change), read an empty field as NULL, and send lines with
@@ -22,6 +21,11 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import empty_as_null, split_fields, whole_number
 from eventlens.functions.time import event_time
+from eventlens.session import new_run_dir
+from eventlens.sources.sinks import write_table
+
+#: Splits whose shifts are sent to every task at most, about 100 MB; beyond that, Spark joins them as it sees fit.
+BROADCAST_SPLITS = 300_000
 
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -57,22 +61,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_order"),
     )
-    in_split = Window.partitionBy("_file", "_block").orderBy("_order")
-    ranked = raw.withColumn("_rank", F.row_number().over(in_split) - 1)
-    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = splits.select(
-        "_file",
-        "_block",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return ranked.join(offsets, ["_file", "_block"]).select(
-        (F.col("_offset") + F.col("_rank")).cast("long").alias("pos"), "line"
+    split = ["_file", "_block"]
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy(*split).agg(F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = write_table(
+        splits.select(*split, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")),
+        new_run_dir(spark, "text-splits"),
     )
+    if splits.count() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return raw.join(splits, split).select((F.col("_order") + F.col("_shift")).alias("pos"), "line")
 
 
 def _typed(field: Column, kind: str) -> Column:
