@@ -157,7 +157,9 @@ REPAIR = "cost long, audit string, illegal long, turns array<struct<number: long
 
 
 def _repairs(turns: pd.Series, initials: pd.Series) -> pd.DataFrame:
-    found = [repair(letters) for letters in turns]
+    """Repairs of some conversations; those with the same letters need the same edits."""
+    repairs = {letters: repair(letters) for letters in turns.unique()}
+    found = [repairs[letters] for letters in turns]
     return pd.DataFrame({
         "cost": [cost for cost, _ in found],
         "audit": [edits for _, edits in found],
