@@ -42,8 +42,10 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """``tree, leaf, message, above``: every path, with each message's distance from the leaf.
 
     ``messages`` has ``tree``, ``message`` (unique in its tree) and ``parent``
-    (null for first messages).
+    (null for first messages). Messages that answer each other in a loop have no
+    first message; they and all answers to them are in no path.
     """
+    largest = messages.groupBy("tree").agg(F.count("*").alias("n")).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     jumps = [keep(messages.where("parent IS NOT NULL").select("tree", "message", F.col("parent").alias("up")), "reply-jumps")]
     while True:
         last = jumps[-1]
@@ -52,11 +54,13 @@ def reply_paths(messages: DataFrame) -> DataFrame:
             .select("tree", "message", F.col("further").alias("up")),
             "reply-jumps",
         )
-        if further.isEmpty():
+        if further.isEmpty() or 2 ** len(jumps) >= largest:
             break
         jumps.append(further)
     answered = jumps[0].select("tree", F.col("up").alias("message"))
     leaves = messages.join(answered, ["tree", "message"], "left_anti")
+    # No tree has room for what is left of the jumps: they go round in loops.
+    leaves = leaves.join(further, ["tree", "message"], "left_anti")
     paths = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("above"))
     for power in reversed(range(len(jumps))):
         longer = paths.join(jumps[power], ["tree", "message"]).select(
@@ -73,8 +77,13 @@ def format_conversations(messages: DataFrame, best: int | None = 1) -> DataFrame
     ``score``. A path's score is the mean over its messages, null counting as 0;
     ties go to the smaller leaf. ``best`` is the number of paths per tree, None
     for all. ``loss_spans`` are the start and length, in code points, of the
-    assistant texts inside ``formatted``. Null roles and texts are empty.
+    assistant texts inside ``formatted``. Null roles and texts are empty. Of rows
+    that repeat a message, the smallest counts. Messages without a tree or a
+    number are left out, and so are loops of answers.
     """
+    said = F.min(F.struct("parent", "role", "text", "score")).alias("said")
+    messages = messages.where("tree IS NOT NULL AND message IS NOT NULL").groupBy("tree", "message").agg(said)
+    messages = keep(messages.select("tree", "message", "said.*"), "messages")
     paths = reply_paths(messages.select("tree", "message", "parent"))
     scored = paths.join(messages.select("tree", "message", F.coalesce("score", F.lit(0)).alias("score")), ["tree", "message"])
     ranked = scored.groupBy("tree", "leaf").agg(F.avg("score").alias("score")).withColumn(
@@ -137,7 +146,7 @@ def threads(conversations: DataFrame) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation, read the texts back, and return what they hold as digests."""
-    output = keep(format_conversations(keep(threads(conversations), "threads")), "formatted-conversations")
+    output = keep(format_conversations(threads(conversations)), "formatted-conversations")
     read_back = output.select(
         F.col("tree").alias("conv_id"),
         parsed_turns(F.col("formatted")).alias("turns"),

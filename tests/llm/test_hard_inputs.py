@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
-from eventlens.llm import decontaminate, surrogates, tokenizing, url_filter, word_bpe
+from eventlens.llm import chat, decontaminate, surrogates, tokenizing, url_filter, word_bpe
 
 LARGE = 2**60 + 1
 
@@ -70,3 +71,33 @@ def test_every_host_of_a_link_farm_is_blocked(spark):
     found = {r.page_id: r.verdict for r in url_filter.judge_urls(table, {"bad.test/": "block"}).collect()}
     assert {found.pop(201)} == {"allow"}
     assert {*found.values()} == {"block"}
+
+
+def test_loops_and_repeated_messages(spark):
+    """Made-up threads: 1 and 2 answer each other, 3 answers 2; tree 8 is sound, with each message there twice."""
+    loop = [(7, 1, 2, "user", "a", 0.0), (7, 2, 1, "assistant", "b", 0.0), (7, 3, 2, "user", "c", 0.0), (7, 4, None, "user", "d", 0.0)]
+    sound = [(8, 1, None, "user", "question", 0.0), (8, 2, 1, "assistant", "answer", 0.0), (8, 3, 2, "user", "thanks", 0.0)]
+    lost = [(None, 1, None, "user", "no tree", 0.0)]
+    table = spark.createDataFrame([*loop, *sound, *sound, *lost], "tree long, message long, parent long, role string, text string, score double")
+    found = chat.format_conversations(table, best=None).select("tree", "leaf", chat.parsed_turns(chat.F.col("formatted")).alias("turns")).collect()
+    assert {(r.tree, r.leaf): [t.text for t in r.turns] for r in found} == {(7, 4): ["d"], (8, 3): ["question", "answer", "thanks"]}
+    assert len(found) == 2
+    assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def plain_digests(turns: list[tuple[str, str]]) -> tuple[int, str, int, str]:
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    trained = "".join(text for role, text in turns if role == "assistant")
+    return len(turns), hashlib.sha256(said.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()
+
+
+def test_conversation_digests_equal_plain_ones(spark):
+    """Made-up conversations with control strings of several chat templates in their texts."""
+    rnd, parts = random.Random(9), ["<|end|>", "</s>", "[INST]", "\\", "<", "|", "é", "\n", "word ", "<|turn|>user\n"]
+    rows = [
+        (conv, turn, rnd.choice(["user", "assistant"]), "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 9))))
+        for conv in range(40) for turn in range(rnd.randint(1, 6))
+    ]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    found = {r.conv_id: tuple(r)[1:5] for r in chat.conversation_digests(table).collect()}
+    assert found == {conv: plain_digests([(role, text) for c, _, role, text in rows if c == conv]) for conv in range(40)}
