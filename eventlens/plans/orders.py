@@ -100,8 +100,11 @@ def payment_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _orders(spark, base_dir)
     status = orders.order_payment_status(feed)
     pays, receipts = _pays_and_receipts(spark, base_dir)
-    receipted = payments.interval_join(pays, receipts, -3, 5).select("pay_seq").distinct().withColumn("has_receipt", F.lit(True))
-    joined = status.join(receipted, "pay_seq", "left")
+    receipted = payments.interval_join(pays, receipts, -3, 5).select("pay_seq").distinct()
+    receipted = receipted.withColumns({"has_receipt": F.lit(True), "spread": F.lit(0).cast("long")})
+    # Timed-out orders have no pay_seq; their own numbers keep them from meeting in one task.
+    status = status.withColumn("spread", F.when(F.col("pay_seq").isNull(), F.col("create_seq")).otherwise(0))
+    joined = status.join(receipted, ["pay_seq", "spread"], "left")
     return joined.groupBy(F.to_date("create_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("creates"),
         F.count(F.when(F.col("status") == "paid", True)).alias("paid"),
