@@ -70,10 +70,11 @@ def request_columns() -> list[Column]:
 
 
 def parsed_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Good lines as ``seq, ip, user_id, ts, method, url``."""
-    return classified(log, dedupe).filter(F.col("reason").isNull()).select("seq", *request_columns())
+    """Good lines as ``seq, ip, user_id, ts, method, url``; each delivery once unless ``dedupe`` is off."""
+    found = classified(log, dedupe=False).filter(F.col("reason").isNull()).select("seq", *request_columns())
+    return deliveries(found) if dedupe else found
 
 
 def quarantine(log: DataFrame) -> DataFrame:
     """Bad lines as ``seq, line, reason``."""
-    return classified(log).filter(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    return deliveries(classified(log, dedupe=False).filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
