@@ -11,11 +11,12 @@ each range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.filters import is_page_request
 from eventlens.operators.ranking import top_n_per_window
+from eventlens.operators.sequences import prefix_across_buckets
 from eventlens.operators.windows import interval_counts
 from eventlens.sources.access_log import parsed_requests
 from eventlens.sources.feeds import deliveries
@@ -132,3 +133,35 @@ def hot_pages(
     """Top ``n`` URLs per window end from the late-revised counts: ``window_end, rank, url, cnt``."""
     counts = late_revision_counts(log, size_s, slide_s, lateness_s, judged)
     return top_n_per_window(counts, "url", n)
+
+
+def lateness_counts(times: DataFrame, span_of: DataFrame | None = None) -> DataFrame:
+    """``late_ms, rows``: how many rows of a feed are behind the newest earlier time by how much.
+
+    ``times`` holds ``seq`` and ``time_ms``, each delivery once; rows in time have 0.
+    """
+    judged = running_max_before(times, "time_ms", span_of=span_of)
+    late = F.greatest(F.lit(0).cast("long"), F.col("max_before") - F.col("time_ms"))
+    return judged.groupBy(late.alias("late_ms")).agg(F.count("*").alias("rows"))
+
+
+def watermark_delays(counts: DataFrame) -> DataFrame:
+    """``feed, rows, late_rows, delay_99_ms, delay_999_ms, delay_all_ms`` from ``feed, late_ms, rows``.
+
+    A delay is the smallest lateness on record that the named share of rows doesn't exceed. Running sums
+    are taken minute by minute of lateness, so a feed with many different values is spread over tasks.
+    """
+    minutes = counts.withColumn("minute", F.floor(F.col("late_ms") / 60_000))
+    so_far = prefix_across_buckets(minutes, ["feed"], "minute", ["late_ms"], "rows", "sum", "so_far")
+    totals = counts.groupBy("feed").agg(F.sum("rows").alias("total"))
+
+    def delay(per_mille: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 1000 >= F.col("total") * per_mille, F.col("late_ms")))
+
+    return so_far.join(F.broadcast(totals), "feed").groupBy("feed").agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("late_ms") > 0, F.col("rows"))), F.lit(0)).alias("late_rows"),
+        delay(990).alias("delay_99_ms"),
+        delay(999).alias("delay_999_ms"),
+        F.max("late_ms").alias("delay_all_ms"),
+    )

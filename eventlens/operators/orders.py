@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.filters import is_valid_payment
 from eventlens.operators.sequences import BUCKET, CONTEXT, with_context
+from eventlens.session import new_run_dir
 from eventlens.sources.feeds import deliveries
+from eventlens.sources.sinks import write_table
 
 PAY_LIMIT_S = 900
 BUCKET_S = 3600
@@ -75,3 +78,48 @@ def payment_latency(orders: DataFrame, within_s: int = PAY_LIMIT_S) -> DataFrame
         F.count("*").alias("paid"),
         *[F.expr(quantile.format(q)).cast("long").alias(name) for name, q in (("p50_s", 0.5), ("p90_s", 0.9), ("p99_s", 0.99))],
     )
+
+
+def refund_candidates(orders: DataFrame, receipts: DataFrame, within_s: int = PAY_LIMIT_S, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Payments with a transaction id that pay no create: ``pay_seq, order_id, tx_id, pay_ts, reason, confirmed``.
+
+    ``reason`` is ``no_create`` without an earlier create of the order, ``repeated`` if an
+    earlier one was paid, else ``late``. ``confirmed`` tells whether a receipt has the transaction id.
+
+    A payment pays a create exactly if the row before it, among the order's creates and payments, is a
+    create less than ``within_s`` older. So one look back decides it, and the reason
+    follows from the order's first create and first paying event.
+    """
+    spark = orders.sparkSession
+    rows = order_rows(orders).filter(F.col("event_type").isin("create", "pay"))
+    rows = with_context(rows, "epoch_s", max(bucket_s, within_s), back_s=within_s)
+    in_bucket = Window.partitionBy("order_id", BUCKET).orderBy("epoch_s", "seq")
+    pays = (
+        (F.col("event_type") == "pay")
+        & (F.lag("event_type").over(in_bucket) == "create")
+        & (F.col("epoch_s") - F.lag("epoch_s").over(in_bucket) < within_s)
+    )
+    judged = rows.withColumn("pays", F.coalesce(pays, F.lit(False))).filter(~F.col(CONTEXT))
+    judged = write_table(
+        judged.select("order_id", "seq", "epoch_s", "event_type", "tx_id", "pays"), new_run_dir(spark, "judged-payments")
+    )
+    at = F.struct("epoch_s", "seq")
+    firsts = write_table(
+        judged.groupBy("order_id").agg(
+            F.min(F.when(F.col("event_type") == "create", at)).alias("first_create"), F.min(F.when(F.col("pays"), at)).alias("first_paid")
+        ),
+        new_run_dir(spark, "first-payments"),
+    )
+    known = write_table(receipts.select("tx_id").distinct().withColumn("confirmed", F.lit(True)), new_run_dir(spark, "receipted"))
+    reason = (
+        F.when(F.col("first_paid") < at, "repeated").when(F.col("first_create") < at, "late").otherwise("no_create")
+    )
+    return (
+        judged.filter(is_valid_payment() & ~F.col("pays"))
+        .join(firsts, "order_id")
+        .join(known, "tx_id", "left")
+        .select(
+            F.col("seq").alias("pay_seq"), "order_id", "tx_id", F.timestamp_seconds("epoch_s").alias("pay_ts"),
+            reason.alias("reason"), F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
+        )
+    )

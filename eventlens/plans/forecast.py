@@ -1,13 +1,15 @@
-"""Jobs over the regression training rows."""
+"""Forecasting jobs: a line through the training points, and the coming day's page views."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventlens.operators import forecast
+from eventlens.operators import forecast, view_forecast
 from eventlens.session import new_run_dir, use_utc
-from eventlens.sources.feeds import POINTS, load_feed
+from eventlens.sources.feeds import BEHAVIOR, POINTS, load_feed
 from eventlens.sources.sinks import write_table
 
 GD_SCHEMA = T.StructType(
@@ -46,3 +48,15 @@ def linear_forecast_gd(spark: SparkSession, base_dir: str) -> DataFrame:
     trace = forecast.gradient_descent(_points(spark, base_dir), iterations=10, step=0.5, threshold=0.001)
     rows = [(r["iteration"], r["slope"], r["intercept"], r["mse"], r["converged"]) for r in trace]
     return spark.createDataFrame(rows, GD_SCHEMA)
+
+
+def traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views of each category and hour of the last day, forecast from the days before.
+
+    The forecasts are written as a table, and beside it a table with their error and that of repeating the day before.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "traffic_forecast")
+    found = write_table(view_forecast.view_forecast(load_feed(spark, base_dir, BEHAVIOR)), os.path.join(run, "forecast"))
+    write_table(view_forecast.forecast_errors(found), os.path.join(run, "errors"))
+    return found.drop("plain")

@@ -116,3 +116,8 @@ def payment_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_payment_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of creation, exact quantiles of the seconds that paid orders took."""
     return orders.payment_latency(_orders(spark, base_dir))
+
+
+def refund_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that settle no open order, with the reason and whether the provider confirmed them."""
+    return orders.refund_candidates(_orders(spark, base_dir), load_feed(spark, base_dir, RECEIPTS))

@@ -28,3 +28,9 @@ def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of accounts that share login addresses."""
     return accounts.linked_accounts(read_table(spark, base_dir, LOGINS))
+
+
+def account_takeovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logins that ended an alerted run of failures, with what the account bought in the next 24 hours."""
+    use_utc(spark)
+    return accounts.account_takeovers(read_table(spark, base_dir, LOGINS), read_table(spark, base_dir, BEHAVIOR))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import lateness
+from eventlens.operators import page_paths as paths
 from eventlens.session import new_run_dir, use_utc
 from eventlens.sources import access_log
 from eventlens.sources.feeds import ACCESS_LOG, load_feed
@@ -75,3 +76,8 @@ def hot_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = write_table(lateness.judged_requests(log), os.path.join(run, "judged_requests"))
     write_table(lateness.late_events(log, judged=judged), os.path.join(run, "late_events"))
     return write_table(lateness.hot_pages(log, 3, judged=judged), os.path.join(run, "ranking"))
+
+
+def page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each page, the five pages that its visitors most often open next."""
+    return paths.page_paths(lateness.page_requests(_log(spark, base_dir)))
