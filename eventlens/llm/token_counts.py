@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.tables import keep, read
+from eventlens.llm.tables import join_values, keep, read
 from eventlens.llm.tokenizing import shared_encoder
 from eventlens.session import new_run_dir
 
@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, limit: in
     new.select(F.lit(version).alias("tokenizer_digest"), "text_digest", "n_tokens").write.parquet(
         os.path.join(cache_dir, os.path.basename(new_run_dir(spark, "counts")))
     )
-    return digests.join(_cached(spark, cache_dir, version), "text_digest").select(
+    return join_values(digests, _cached(spark, cache_dir, version), "text_digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 

@@ -22,6 +22,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from io import BytesIO
 from typing import BinaryIO
 
 import numpy as np
@@ -39,6 +40,9 @@ END_ID = 0
 #: Bytes of ids in one file, about; a large table becomes many files.
 FILE_BYTES = 128 << 20
 
+#: Bytes of records that a shuffled read holds at once.
+HELD_BYTES = 16 << 20
+
 INDEX = "file string, offset long, size long, doc_id long, start_in_file long, n_tokens long"
 
 
@@ -139,6 +143,33 @@ def read_records(index: DataFrame) -> DataFrame:
     return spread.mapInPandas(scan, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def read_shuffled(index: DataFrame, seed: int) -> DataFrame:
+    """``doc_id, ids`` of every record in ``index``, in an order that ``seed`` decides.
+
+    Each task takes records from anywhere in the files by their offsets, so an epoch of training can see all documents
+    in a new order without rewriting them. The same index and seed give the same order. With only some
+    rows of the index, only those records are read; without any, there are none.
+    """
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["size"].cumsum() // HELD_BYTES):
+                found = {}
+                for path, of_file in part.groupby("file"):
+                    with shared_file(path, seekable=True) as (_, opened):
+                        file = opened()
+                        for row, offset, size in of_file.sort_values("offset")[["offset", "size"]].itertuples():
+                            file.seek(offset)
+                            doc_id, tokens = unpack(next(records(BytesIO(file.read(size)))))
+                            found[row] = doc_id, tokens.astype("<i4")
+                yield pd.DataFrame([found[row] for row in part.index], columns=["doc_id", "ids"])
+
+    place = F.xxhash64(F.lit(seed), "doc_id", "file", "offset")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = index.select("file", "offset", "size", place.alias("place")).repartition(tasks, "place").sortWithinPartitions("place")
+    return placed.drop("place").mapInPandas(fetch, "doc_id long, ids array<int>")
+
+
 def document_records(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the ``documents`` table as token records and read the files back.
 

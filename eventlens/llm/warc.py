@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.shared_files import shared_file
-from eventlens.llm.tables import keep, read
+from eventlens.llm.tables import join_values, keep, read
 from eventlens.session import new_run_dir
 
 CHUNK_BYTES = 1 << 20
@@ -58,7 +58,7 @@ def payload_chunks(pages: DataFrame, least_bytes: int = 0, chunk_bytes: int = CH
     )
     first = facts.where(F.col("payload_bytes") >= least_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"))
     # Rows that repeat an id can have other payloads, so the digest has to fit too.
-    repeats = facts.join(first, "sha1").where("page_id <> first").select("page_id", "sha1", F.col("first").alias("refers_to")).distinct()
+    repeats = join_values(facts, first, "sha1").where("page_id <> first").select("page_id", "sha1", F.col("first").alias("refers_to")).distinct()
     whole = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")).join(repeats, ["page_id", "sha1"], "left")
     last = F.when(F.col("refers_to").isNotNull(), 0).otherwise(
         F.greatest(F.lit(0), F.ceil(F.octet_length("payload") / chunk_bytes) - 1)
