@@ -23,3 +23,10 @@ def test_runs_of_failures_end_with_their_user():
     second = [(1, 6, 104, True), (2, 7, 104, True), (1, 8, 111, False)]
     batches = [(0, first), (102, second), (999, [])]
     assert alerts(_login_detector(3, 5), batches) == [(1, 1, 6, 100, 104, 3), (2, 2, 7, 100, 104, 3)]
+
+
+def test_open_bursts_go_on_per_user():
+    first = [(1, 1, 100, True), (2, 2, 100, True), (3, 3, 100, True), (3, 4, 101, False)]
+    second = [(1, 5, 102, True), (2, 6, 103, True), (1, 7, 103, True)]
+    batches = [(0, first), (101, second), (999, [])]
+    assert alerts(_burst_detector(2, 2), batches) == [(1, 1, 5, 100, 102, 2)]
