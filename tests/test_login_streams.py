@@ -25,6 +25,11 @@ def test_runs_of_failures_end_with_their_user():
     assert alerts(_login_detector(3, 5), batches) == [(1, 1, 6, 100, 104, 3), (2, 2, 7, 100, 104, 3)]
 
 
+def test_pairs_of_failures_are_found_per_user():
+    batches = [(0, [(1, 1, 100, True), (2, 2, 101, True), (1, 3, 102, True)]), (101, [(2, 4, 103, True), (2, 5, 106, True)]), (999, [])]
+    assert alerts(_login_detector(2, 2, inclusive=True), batches) == [(1, 1, 3, 100, 102, 2), (2, 2, 4, 101, 103, 2)]
+
+
 def test_open_bursts_go_on_per_user():
     first = [(1, 1, 100, True), (2, 2, 100, True), (3, 3, 100, True), (3, 4, 101, False)]
     second = [(1, 5, 102, True), (2, 6, 103, True), (1, 7, 103, True)]
