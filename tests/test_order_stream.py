@@ -34,3 +34,13 @@ def test_a_late_create_is_paid_by_an_earlier_pay():
         batch = pd.DataFrame(rows, columns=["seq", "epoch_s", "is_pay"])
         found += [tuple(r) for part in detect((7,), iter([batch]), state) for r in part.itertuples(index=False)]
     assert found == [(7, 2, 1200)]
+
+
+def test_one_call_decides_many_orders():
+    rows = [(1, 1, 100, False), (2, 2, 100, False), (2, 3, 999, True), (3, 4, 100, False), (1, 5, 1000, True)]
+    state, found = State(), []
+    for watermark in (50, 2000):
+        state.watermark = watermark * 1000
+        batch = pd.DataFrame(rows if watermark == 50 else [], columns=["order_id", "seq", "epoch_s", "is_pay"])
+        found += [tuple(r) for part in _order_detector(900)((0,), iter([batch]), state) for r in part.itertuples(index=False)]
+    assert found == [(1, 1, 100), (3, 4, 100)]
