@@ -1,10 +1,10 @@
 """Click-fraud capping on a stream, feeding province counts per sliding hour.
 
-Clicks are keyed by (user, ad, UTC+8 day). A stateful processor holds each
-key's clicks until the watermark passes them and releases them in
+Clicks are numbered by (user, ad, UTC+8 day). A stateful processor holds
+clicks until the watermark passes them and releases them in
 ``(ts, seq)`` order, numbering them; the first ``cap`` pass, and click
 ``cap + 1`` raises the key's warning. An event-time timer on the earliest held
-click releases quiet keys, and a timer at the day's end clears the key. The
+click releases quiet keys, and one at the day's end clears its keys. The
 processor's output keeps ``ts`` as its event time, so passed clicks feed a
 watermarked window count in the same query. Released clicks are always newer
 than the previous batch's watermark, so none is late for its windows.
@@ -12,13 +12,14 @@ than the previous batch's watermark, so none is late for its windows.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, ValueState
 
 from eventlens.functions.time import local_day
 from eventlens.operators.fraud import CAP, DAY_OFFSET_S, WARNING_TEXT
@@ -37,8 +38,28 @@ RELEASED = T.StructType(
 )
 
 
+#: Groups that the keys are dealt into. A call of the processor costs far more than a click, so each numbers all keys of a group.
+KEY_GROUPS = 64
+KEY = ["user_id", "ad_id", "day"]
+NO_CLICKS = pd.DataFrame({name: pd.Series(dtype="object" if name == "province" else "int64") for name in ("seq", *KEY, "province", "epoch_s")})
+
+
+def stored_table(state: ValueState) -> list[pd.DataFrame]:
+    """The table that a state holds, if any."""
+    return [pd.read_feather(io.BytesIO(state.get()[0]))] if state.exists() else []
+
+
+def store_table(state: ValueState, table: pd.DataFrame) -> None:
+    """Keep a table as one value: thousands of rows then cost one call. An empty table takes no state."""
+    if len(table):
+        table.reset_index(drop=True).to_feather(packed := io.BytesIO())
+        state.update((packed.getvalue(),))
+    else:
+        state.clear()
+
+
 class ClickCap(StatefulProcessor):
-    """Numbers a key's clicks in ``(ts, seq)`` order as the watermark passes them."""
+    """Numbers the clicks of each key of a group in ``(ts, seq)`` order as the watermark passes them."""
 
     def __init__(self, cap: int = CAP, offset_s: int = DAY_OFFSET_S):
         self.cap = cap
@@ -46,44 +67,36 @@ class ClickCap(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", "n int")
-        self.held = handle.getListState("held", "seq long, s long, province string")
-
-    def _release(self, key, watermark_ms: int, fresh: list[tuple]) -> Iterator[pd.DataFrame]:
-        user, ad, day = key
-        held = list(self.held.get()) if self.held.exists() else []
-        rows = sorted(held + fresh, key=lambda r: (r[1], r[0]))
-        ready = [r for r in rows if r[1] * 1000 <= watermark_ms]
-        waiting = [r for r in rows if r[1] * 1000 > watermark_ms]
-        n = self.count.get()[0] if self.count.exists() else 0
-        out = []
-        for seq, s, province in ready:
-            n += 1
-            if n <= self.cap + 1:
-                out.append((seq, user, ad, province, pd.Timestamp(s, unit="s"), n))
-        if ready:
-            self.count.update((n,))
-        if waiting:
-            self.held.put(waiting)
-            self.handle.registerTimer(waiting[0][1] * 1000)
-        elif self.held.exists():
-            self.held.clear()
-        day_end_ms = ((pd.Timestamp(day).value // 10**9) + 86400 - self.offset_s) * 1000
-        self.handle.registerTimer(day_end_ms)
-        if not waiting and watermark_ms >= day_end_ms:
-            self.count.clear()
-            for t in list(self.handle.listTimers()):
-                self.handle.deleteTimer(t)
-        yield pd.DataFrame(out, columns=[f.name for f in RELEASED.fields])
+        self.counts = handle.getValueState("counts", "table binary")
+        self.held = handle.getValueState("held", "table binary")
+
+    def _release(self, watermark_ms: int, fresh: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([*stored_table(self.held), *fresh], ignore_index=True)
+        is_ready = rows["epoch_s"] * 1000 <= watermark_ms
+        ready, waiting = rows[is_ready].sort_values(["epoch_s", "seq"]), rows[~is_ready]
+        counts = pd.concat([*stored_table(self.counts), ready[KEY].assign(n=0)]).groupby(KEY, as_index=False, dropna=False)["n"].sum()
+        before = ready[KEY].merge(counts, "left", KEY)["n"].to_numpy()
+        numbers = before + ready.groupby(KEY, dropna=False).cumcount().to_numpy() + 1
+        added = ready.groupby(KEY, as_index=False, dropna=False).size().rename(columns={"size": "n"})
+        counts = pd.concat([counts, added]).groupby(KEY, as_index=False, dropna=False)["n"].sum()
+        day_end_ms = ((counts["day"] + 1) * 86400 - self.offset_s) * 1000
+        counts = counts[day_end_ms > watermark_ms]
+        store_table(self.held, waiting)
+        store_table(self.counts, counts)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        wake_ms = [int(waiting["epoch_s"].min()) * 1000] if len(waiting) else []
+        if wake_ms or len(counts):
+            self.handle.registerTimer(min([*wake_ms, *day_end_ms[counts.index].tolist()]))
+        out = ready.assign(click_no=numbers.astype("int32"), ts=pd.to_datetime(ready["epoch_s"], unit="s"))
+        yield out.loc[out["click_no"] <= self.cap + 1, RELEASED.names]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fresh = []
-        for pdf in rows:
-            fresh.extend(zip(pdf["seq"].tolist(), pdf["epoch_s"].tolist(), pdf["province"].tolist()))
-        yield from self._release(key, timerValues.getCurrentWatermarkInMs(), fresh)
+        fresh = [batch[["seq", *KEY, "province", "epoch_s"]] for batch in rows]
+        yield from self._release(timerValues.getCurrentWatermarkInMs(), fresh)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._release(key, timerValues.getCurrentWatermarkInMs(), [])
+        yield from self._release(timerValues.getCurrentWatermarkInMs(), [NO_CLICKS])
 
     def close(self) -> None:
         pass
@@ -98,9 +111,10 @@ def capped_clicks_stream(
         clicks.select("seq", "user_id", "ad_id", "province", "ts", F.unix_seconds("ts").alias("epoch_s"))
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["seq"])
-        .withColumn("local_day", local_day("epoch_s", offset_s))
+        .withColumn("day", F.unix_date(local_day("epoch_s", offset_s)).cast("long"))
+        .withColumn("key_group", F.pmod(F.xxhash64("user_id", "ad_id", "day"), F.lit(KEY_GROUPS)))
     )
-    return rows.groupBy("user_id", "ad_id", "local_day").transformWithStateInPandas(
+    return rows.groupBy("key_group").transformWithStateInPandas(
         ClickCap(cap, offset_s), RELEASED, "Append", "EventTime", eventTimeColumnName="ts"
     )
 
