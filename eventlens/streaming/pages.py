@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.filters import is_page_request
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.sources import access_log
-from eventlens.sources.sinks import append_batch_once, read_batches
+from eventlens.sources.sinks import append_batch_once, committed_attempt, read_batches, run_of
 from eventlens.streaming.sliding import sliding_counts_stream
 
 COUNTS, RANKINGS = "counts", "rankings"
@@ -28,15 +28,14 @@ COUNTS, RANKINGS = "counts", "rankings"
 def revised_page_counts_stream(
     log: DataFrame, delay_ms: int = 1000, lateness_s: int = 60, size_s: int = 600, slide_s: int = 5
 ) -> DataFrame:
-    """Shares of page counts per sliding window, when it closes and whenever late requests change it."""
+    """Page counts per sliding window, when it closes and whenever late requests change it."""
     requests = access_log.parsed_requests(log, dedupe=False).filter(is_page_request())
     return sliding_counts_stream(requests, ["url"], size_s * 1000, slide_s * 1000, delay_ms, lateness_s * 1000)
 
 
 def page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The current counts of closed windows: ``window_end, url, cnt``."""
-    shares = read_batches(spark, os.path.join(folder, COUNTS)).groupBy("window_end", "url", "share").agg(F.max("n").alias("n"))
-    return shares.groupBy("window_end", "url").agg(F.sum("n").alias("cnt"))
+    return read_batches(spark, os.path.join(folder, COUNTS)).groupBy("window_end", "url").agg(F.max("n").alias("cnt"))
 
 
 def ranking_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +57,16 @@ def rankings_handler(folder: str, n: int = 3) -> Callable[[DataFrame, int], None
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch_once(batch, os.path.join(folder, COUNTS), batch_id)
-        changed = batch.select("window_end").distinct().persist()
+        spark, counts = batch.sparkSession, os.path.join(folder, COUNTS)
+        append_batch_once(batch, counts, batch_id)
+        # The written counts are read, as the stream would count once more for its batch.
+        written = spark.read.parquet(committed_attempt(spark, os.path.join(counts, run_of(batch), str(batch_id))))
+        changed = written.select("window_end").distinct().persist()
         try:
             first = changed.agg(F.min("window_end")).first()[0]
             # Files of windows before the first changed one are skipped by their statistics.
-            counts = page_counts(batch.sparkSession, folder).filter(F.col("window_end") >= F.lit(first))
-            ranked = top_n_per_window(counts.join(changed, "window_end", "left_semi"), "url", n)
+            current = page_counts(spark, folder).filter(F.col("window_end") >= F.lit(first))
+            ranked = top_n_per_window(current.join(changed, "window_end", "left_semi"), "url", n)
             append_batch_once(ranked.withColumn("revision", F.lit(batch_id)), os.path.join(folder, RANKINGS), batch_id)
         finally:
             changed.unpersist()

@@ -11,29 +11,26 @@ longer by the same amount. The watermark stays where the delay puts it, but only
 rows that are late for all their windows are dropped. The same holds for the
 memory of replays, which outlives a short delay.
 
-Busy keys are dealt into shares by ``seq``. All shares of a window are written in the
-micro-batch in which the watermark passes its end, and are added up there.
+Keys are dealt into groups, and one call counts all keys of a group. Between two steps
+a key's count stays the same, so windows leave the processor as runs of ends with
+one count, and Spark makes rows of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens.sources.sinks import append_batch_once
-from eventlens.streaming.clicks import ROCKSDB
-
-#: Shares that the rows of one key are dealt into.
-SHARES = 8
+from eventlens.streaming.clicks import KEY_GROUPS, ROCKSDB, store_table, stored_table
 
 
 class PaneCounts(StatefulProcessor):
-    """Counts rows per pane, and writes window counts when the watermark reaches their ends.
+    """Counts rows per key and pane, and writes window counts when the watermark reaches their ends.
 
     For ``lateness_ms`` more, rows still count, and each micro-batch that has some writes
     the windows they changed again.
@@ -46,55 +43,53 @@ class PaneCounts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.panes = handle.getListState("panes", "pane long, n long")
+        self.panes = handle.getValueState("panes", "table binary")
         self.closed = handle.getValueState("closed", "last_end long")
 
-    def _counts(self, key: tuple, panes: dict[int, int], ends: np.ndarray) -> pd.DataFrame:
-        """The counts above 0 of the windows with these ends."""
-        places, counts = np.array([*panes], np.int64), np.array([*panes.values()], np.int64)
-        order = np.argsort(places)
-        until = np.append(0, np.cumsum(counts[order]))
-        before = (np.searchsorted(places[order], edge) for edge in (ends, ends - self.panes_per_window))
-        n = until[next(before)] - until[next(before)]
-        found = pd.DataFrame({"window_end": pd.to_datetime(ends[n > 0] * self.slide_ms, unit="ms"), "n": n[n > 0], "share": key[0]})
-        for name, value in zip(self.keys, key[1:], strict=True):
-            found[name] = pd.Series([value] * len(found), dtype=object)
-        return found
-
-    def _advance(self, key: tuple, watermark_ms: int, rows: pd.DataFrame | None) -> Iterator[pd.DataFrame]:
+    def _counts(self, panes: pd.DataFrame, having: str, first: int, last: int) -> pd.DataFrame:
+        """Window counts from one end to another, where the column ``having`` counts any rows."""
+        leaving = panes.assign(end=panes["pane"] + self.panes_per_window + 1, n=-panes["n"], new=-panes["new"])
+        steps = pd.concat([panes.assign(end=panes["pane"] + 1), leaving])
+        steps = steps.groupby([*self.keys, "end"], as_index=False, dropna=False)[["n", "new"]].sum()
+        steps[["n", "new"]] = steps[["n", "new"]].cumsum()  # the steps of each key add up to 0
+        steps["last_end"] = (steps["end"].shift(-1, fill_value=0) - 1).clip(upper=last)
+        steps["first_end"] = steps["end"].clip(lower=first)
+        found = steps[(steps[having] > 0) & (steps["first_end"] <= steps["last_end"])]
+        return found[["first_end", "last_end", "n", *self.keys]]
+
+    def _advance(self, watermark_ms: int, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Write the windows that the watermark has reached the end of, then count new rows for the others."""
-        k, last = self.panes_per_window, watermark_ms // self.slide_ms
-        panes = dict(self.panes.get()) if self.panes.exists() else {}
-        if panes:
-            first = max(self.closed.get()[0], min(panes)) + 1
-            yield self._counts(key, panes, np.arange(first, min(last, max(panes) + k) + 1))
-        if rows is not None:
-            new = (rows["epoch_ms"] // self.slide_ms).value_counts()
-            for pane, n in new.items():
-                panes[int(pane)] = panes.get(int(pane), 0) + int(n)
-            # Closed windows take late rows as long as their end is at most the lateness behind.
-            still = -(-(watermark_ms + 1 - self.lateness_ms) // self.slide_ms)
-            changed = {end for pane in new.index for end in range(max(pane + 1, still), min(pane + k, last) + 1)}
-            if changed:
-                yield self._counts(key, panes, np.array(sorted(changed)))
-        panes = {pane: n for pane, n in panes.items() if pane + k + self.late_panes > last}
+        k, last, by = self.panes_per_window, watermark_ms // self.slide_ms, [*self.keys, "pane"]
+        held = [panes.assign(new=0) for panes in stored_table(self.panes)]
+        if held:
+            yield self._counts(held[0], "n", self.closed.get()[0] + 1, last)
+        added = [
+            batch.assign(pane=batch["epoch_ms"] // self.slide_ms, n=1, new=1).groupby(by, as_index=False, dropna=False)[["n", "new"]].sum()
+            for batch in rows
+        ]
+        panes = pd.concat([*held, *added]).groupby(by, as_index=False, dropna=False)[["n", "new"]].sum()
+        # Closed windows take late rows as long as their end is at most the lateness behind.
+        still = -(-(watermark_ms + 1 - self.lateness_ms) // self.slide_ms)
+        if added and still <= last:
+            yield self._counts(panes, "new", still, last)
+        panes = panes[panes["pane"] + k + self.late_panes > last]
+        store_table(self.panes, panes.drop(columns="new"))
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if panes:
-            self.panes.put([*panes.items()])
+        if len(panes):
             self.closed.update((last,))
             # Timers up to the watermark go off in this batch; this one has to be later.
-            is_open = max(panes) + k > last
-            self.handle.registerTimer((max(last, min(panes)) + 1 if is_open else min(panes) + k + self.late_panes) * self.slide_ms)
+            oldest, is_open = int(panes["pane"].min()), int(panes["pane"].max()) + k > last
+            self.handle.registerTimer((max(last, oldest) + 1 if is_open else oldest + k + self.late_panes) * self.slide_ms)
         else:
-            self.panes.clear()
             self.closed.clear()
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), pd.concat(rows))
+        yield from self._advance(timerValues.getCurrentWatermarkInMs(), rows)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), None)
+        if self.panes.exists():
+            yield from self._advance(timerValues.getCurrentWatermarkInMs(), iter(()))
 
     def close(self) -> None:
         pass
@@ -107,9 +102,8 @@ def sliding_counts_stream(
     slide_ms: int,
     delay_ms: int,
     lateness_ms: int = 0,
-    shares: int = SHARES,
 ) -> DataFrame:
-    """Shares of window counts: ``window_end, n, share`` and the text columns ``keys``.
+    """Window counts: ``window_end, n`` and the text columns ``keys``.
 
     ``rows`` is a stream with ``seq``, ``ts`` and the keys. The watermark trails the
     largest ``ts`` by ``delay_ms``. Replays count once. Without lateness, counts are
@@ -121,19 +115,20 @@ def sliding_counts_stream(
         rows.select("seq", *keys, F.unix_millis("ts").alias("epoch_ms"), F.timestamp_millis(F.unix_millis("ts") + useful_ms).alias("useful_until"))
         .withWatermark("useful_until", f"{useful_ms + delay_ms} milliseconds")
         .dropDuplicatesWithinWatermark(["seq"])
-        .withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(shares)).cast("int"))
+        .withColumn("key_group", F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)))
     )
-    schema = "window_end timestamp, n long, share int" + "".join(f", {key} string" for key in keys)
-    return timed.groupBy("share", *keys).transformWithStateInPandas(
+    schema = "first_end long, last_end long, n long" + "".join(f", {key} string" for key in keys)
+    runs = timed.groupBy("key_group").transformWithStateInPandas(
         PaneCounts(keys, size_ms, slide_ms, lateness_ms), schema, "Append", "EventTime"
     )
+    ends = runs.select(F.explode(F.sequence("first_end", "last_end")).alias("end"), "n", *keys)
+    return ends.select(F.timestamp_millis(F.col("end") * slide_ms).alias("window_end"), "n", *keys)
 
 
 def totals_handler(sink_dir: str):
-    """A micro-batch handler that adds up the shares of each window and appends them as ``cnt``, once per batch."""
+    """A micro-batch handler that appends the counts of closed windows as ``cnt``, once per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = [c for c in batch.columns if c not in ("n", "share")]
-        append_batch_once(batch.groupBy(*keys).agg(F.sum("n").alias("cnt")), sink_dir, batch_id)
+        append_batch_once(batch.withColumnRenamed("n", "cnt"), sink_dir, batch_id)
 
     return handle
