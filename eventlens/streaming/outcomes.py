@@ -11,8 +11,9 @@ Each outcome is written to its own table, once, also after restarts.
 
 from __future__ import annotations
 
+import pickle
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pandas as pd
@@ -37,11 +38,12 @@ class Event(NamedTuple):
     tx_id: str | None
 
 
-EVENT = "s long, rank int, seq long, kind string, tx_id string"
+#: Groups that the keys are dealt into. A call of a processor costs far more than an event, so each scans all keys of a group.
+KEY_GROUPS = 64
 
 
 class InTimeOrder(StatefulProcessor):
-    """Scans a key's events in order once the watermark has passed them."""
+    """Scans the events of each key of a group in order once the watermark has passed them."""
 
     #: Seconds after an event in which a later one can decide it.
     reach_s: int
@@ -49,49 +51,60 @@ class InTimeOrder(StatefulProcessor):
     columns: Sequence[str]
 
     @abstractmethod
-    def meet(self, key: tuple, waiting: list[Event], event: Event) -> tuple[list[tuple], list[Event]]:
+    def meet(self, key: str, waiting: list[Event], event: Event) -> tuple[list[tuple], list[Event]]:
         """Outcomes that an event brings about, and the events that are open after it."""
 
     @abstractmethod
-    def expire(self, key: tuple, event: Event) -> tuple:
+    def expire(self, key: str, event: Event) -> tuple:
         """The outcome of an open event whose time has run out."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.held = handle.getListState("held", EVENT)
-        self.open = handle.getListState("open", EVENT)
-
-    def _scan(self, key: tuple, watermark_ms: int, new: set[Event]) -> Iterator[pd.DataFrame]:
-        held = new.union(Event(*row) for row in self.held.get()) if self.held.exists() else new
-        waiting = [Event(*row) for row in self.open.get()] if self.open.exists() else []
-        outcomes = []
-        for event in sorted(e for e in held if e.s * 1000 <= watermark_ms):
-            found, waiting = self.meet(key, waiting, event)
-            outcomes += found
-        outcomes += [self.expire(key, e) for e in waiting if (e.s + self.reach_s) * 1000 <= watermark_ms]
-        waiting = [e for e in waiting if (e.s + self.reach_s) * 1000 > watermark_ms]
-        held = [e for e in held if e.s * 1000 > watermark_ms]
-        for state, events in ((self.held, held), (self.open, waiting)):
-            state.put([*map(tuple, events)]) if events else state.clear()
+        # By key: events that the watermark hasn't passed, and open ones.
+        self.events = handle.getValueState("events", "by_key binary")
+
+    def _scan(self, watermark_ms: int, new: Iterable[tuple[str, Event]]) -> Iterator[pd.DataFrame]:
+        events = pickle.loads(self.events.get()[0]) if self.events.exists() else {}
+        for key, event in new:
+            events.setdefault(key, (set(), []))[0].add(event)
+        outcomes, left, wake_s = [], {}, []
+        for key, (held, waiting) in events.items():
+            for event in sorted(e for e in held if e.s * 1000 <= watermark_ms):
+                found, waiting = self.meet(key, waiting, event)
+                outcomes += found
+            outcomes += [self.expire(key, e) for e in waiting if (e.s + self.reach_s) * 1000 <= watermark_ms]
+            waiting = [e for e in waiting if (e.s + self.reach_s) * 1000 > watermark_ms]
+            held = {e for e in held if e.s * 1000 > watermark_ms}
+            if held or waiting:
+                left[key] = held, waiting
+                wake_s.append(min([e.s for e in held] + [e.s + self.reach_s for e in waiting]))
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if held or waiting:
-            self.handle.registerTimer(1000 * min([e.s for e in held] + [e.s + self.reach_s for e in waiting]))
+        if left:
+            self.events.update((pickle.dumps(left),))
+            self.handle.registerTimer(1000 * min(wake_s))
+        else:
+            self.events.clear()
         if outcomes:
             yield pd.DataFrame(outcomes, columns=self.columns, dtype=object)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fields = (zip(*(batch[name].tolist() for name in Event._fields), strict=True) for batch in rows)
-        new = {Event(*values) for batch in fields for values in batch}
-        yield from self._scan(key, timerValues.getCurrentWatermarkInMs(), new)
+        fields = (zip(*(batch[name].tolist() for name in ("key", *Event._fields)), strict=True) for batch in rows)
+        new = ((name, Event(*values)) for batch in fields for name, *values in batch)
+        yield from self._scan(timerValues.getCurrentWatermarkInMs(), new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._scan(key, timerValues.getCurrentWatermarkInMs(), set())
+        yield from self._scan(timerValues.getCurrentWatermarkInMs(), ())
 
     def close(self) -> None:
         pass
 
 
+def _outcomes(events: DataFrame, processor: InTimeOrder, schema: str) -> DataFrame:
+    groups = events.withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))).groupBy("key_group")
+    return groups.transformWithStateInPandas(processor, schema, "Append", "EventTime")
+
+
 class Reconciliation(InTimeOrder):
     """Matches payments and receipts of one transaction one to one; at most one event waits."""
 
@@ -102,8 +115,8 @@ class Reconciliation(InTimeOrder):
 
     def expire(self, key, event):
         if event.kind == "pay":
-            return "unmatched_pay", key[0], event.seq, None, event.s, None
-        return "unmatched_receipt", key[0], None, event.seq, None, event.s
+            return "unmatched_pay", key, event.seq, None, event.s, None
+        return "unmatched_receipt", key, None, event.seq, None, event.s
 
     def meet(self, key, waiting, event):
         if not waiting:
@@ -112,7 +125,7 @@ class Reconciliation(InTimeOrder):
         if other.kind == event.kind or event.s - other.s > self.reach_s:
             return [self.expire(key, other)], [event]
         pay, receipt = (event, other) if event.kind == "pay" else (other, event)
-        return [("matched", key[0], pay.seq, receipt.seq, pay.s, receipt.s)], []
+        return [("matched", key, pay.seq, receipt.seq, pay.s, receipt.s)], []
 
 
 class OrderStatus(InTimeOrder):
@@ -124,13 +137,13 @@ class OrderStatus(InTimeOrder):
         self.reach_s = within_s - 1
 
     def expire(self, key, event):
-        return int(key[0]), event.seq, event.s, "timeout", None, None, None
+        return int(key), event.seq, event.s, "timeout", None, None, None
 
     def meet(self, key, waiting, event):
         if event.kind != "pay":
             return [], [*waiting, event]
         return [
-            (int(key[0]), create.seq, create.s, "paid", event.seq, event.s, event.tx_id)
+            (int(key), create.seq, create.s, "paid", event.seq, event.s, event.tx_id)
             if event.s - create.s <= self.reach_s else self.expire(key, create)
             for create in waiting
         ], []
@@ -155,7 +168,7 @@ def reconciliation_stream(orders: DataFrame, receipts: DataFrame, wait_s: int =
     )
     events = pays.unionByName(recs).select(F.col("tx_id").alias("key"), "*")
     schema = "status string, tx_id string, pay_seq long, receipt_seq long, pay_s long, receipt_s long"
-    found = events.groupBy("key").transformWithStateInPandas(Reconciliation(wait_s), schema, "Append", "EventTime")
+    found = _outcomes(events, Reconciliation(wait_s), schema)
     return found.select(
         "status", "tx_id", "pay_seq", "receipt_seq",
         F.timestamp_seconds("pay_s").alias("pay_ts"), F.timestamp_seconds("receipt_s").alias("receipt_ts"),
@@ -166,12 +179,10 @@ def order_status_stream(orders: DataFrame, within_s: int = 900, delay: str = SAF
     """Paid and timed-out orders of a stream, with the rules of the batch job ``order_payment_status``."""
     orders.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     events = orders.filter(F.col("event_type").isin("create", "pay")).select(
-        "order_id", "ts", F.unix_seconds("ts").alias("s"), F.lit(0).alias("rank"), "seq", F.col("event_type").alias("kind"), "tx_id"
+        F.col("order_id").cast("string").alias("key"), "ts", F.unix_seconds("ts").alias("s"), F.lit(0).alias("rank"), "seq", F.col("event_type").alias("kind"), "tx_id"
     )
     schema = "order_id long, create_seq long, create_s long, status string, pay_seq long, pay_s long, tx_id string"
-    found = events.withWatermark("ts", delay).groupBy("order_id").transformWithStateInPandas(
-        OrderStatus(within_s), schema, "Append", "EventTime"
-    )
+    found = _outcomes(events.withWatermark("ts", delay), OrderStatus(within_s), schema)
     return found.select(
         "order_id",
         "create_seq",
