@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from eventlens.streaming.clicks import ClickCap
+from eventlens.streaming.jobs import item_counts_stream, read_feed_stream
 from eventlens.streaming.outcomes import OrderStatus
 from eventlens.streaming.sliding import PaneCounts
 
@@ -93,3 +94,8 @@ def test_windows_of_a_group_are_counted_per_key():
         ("/a", 1): 1, ("/a", 2): 1, ("/b", 1): 1, ("/b", 2): 1,
         ("/a", 3): 1, ("/a", 4): 1, ("/b", 3): 1, ("/b", 4): 1, (None, 3): 1, (None, 4): 1,
     }
+
+
+def test_views_are_counted_before_they_are_copied_into_hours(spark, tmp_path):
+    counts = item_counts_stream(read_feed_stream(spark, str(tmp_path), "user_behavior"))
+    assert counts._jdf.queryExecution().analyzed().toString().count("Aggregate [") == 2
