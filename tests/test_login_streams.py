@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
+from pyspark.sql import functions as F
 
-from eventlens.streaming.jobs import _burst_detector, _login_detector
+from eventlens.sources.sinks import folder_names, read_batches
+from eventlens.streaming.jobs import STATES_PER_CORE, _burst_detector, _login_detector, login_bursts_stream
+from eventlens.streaming.sliding import totals_handler
+from tests.streams import play
 from tests.test_order_stream import State
 
 
@@ -35,3 +41,19 @@ def test_open_bursts_go_on_per_user():
     second = [(1, 5, 102, True), (2, 6, 103, True), (1, 7, 103, True)]
     batches = [(0, first), (101, second), (999, [])]
     assert alerts(_burst_detector(2, 2), batches) == [(1, 1, 5, 100, 102, 2)]
+
+
+def test_state_takes_few_partitions_and_replays_count_once(spark):
+    """Copies of a row come with it, in the next part, and after the watermark has passed the row."""
+    first = [(1, 7, "192.0.2.1", "fail", 100_000), (2, 7, "192.0.2.1", "fail", 100_001)]
+    parts = [[*first, first[1]], [first[0], (3, 8, "192.0.2.1", "fail", 200_000)], first, [(4, 8, "192.0.2.1", "fail", 300_000)]]
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        sink = play(spark, {"login_events": parts}, lambda rows: login_bursts_stream(rows).withColumn("n", F.lit(1)), totals_handler)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [(r.user_id, r.first_seq, r.last_seq, r.fail_count) for r in read_batches(spark, sink).collect()] == [(7, 1, 2, 2)]
+    stores = folder_names(spark, os.path.join(os.path.dirname(sink), "checkpoint", "state", "0"))
+    assert len([name for name in stores if name.isdigit()]) <= STATES_PER_CORE * spark.sparkContext.defaultParallelism
