@@ -4,7 +4,8 @@ A window is ranked once the watermark reaches its end. For a minute more, late r
 still count, and each micro-batch that has some ranks the windows they changed again.
 
 Both tables grow by what a micro-batch changed and nothing is written twice. Counts
-only grow, so the largest count of a page in a window is its current one. A
+are kept as runs of windows with the same count, as a single request is part of 120
+windows. Counts only grow, so the largest count of a page in a window is its current one. A
 ranking is replaced as a whole by the window's next revision.
 """
 
@@ -20,7 +21,7 @@ from eventlens.operators.filters import is_page_request
 from eventlens.operators.ranking import top_n_per_window
 from eventlens.sources import access_log
 from eventlens.sources.sinks import append_batch_once, committed_attempt, read_batches, run_of
-from eventlens.streaming.sliding import sliding_counts_stream
+from eventlens.streaming.sliding import counts_of_runs, sliding_runs_stream
 
 COUNTS, RANKINGS = "counts", "rankings"
 
@@ -28,14 +29,18 @@ COUNTS, RANKINGS = "counts", "rankings"
 def revised_page_counts_stream(
     log: DataFrame, delay_ms: int = 1000, lateness_s: int = 60, size_s: int = 600, slide_s: int = 5
 ) -> DataFrame:
-    """Page counts per sliding window, when it closes and whenever late requests change it."""
+    """Page counts of sliding windows as runs, when they close and whenever late requests change them."""
     requests = access_log.parsed_requests(log, dedupe=False).filter(is_page_request())
-    return sliding_counts_stream(requests, ["url"], size_s * 1000, slide_s * 1000, delay_ms, lateness_s * 1000)
+    return sliding_runs_stream(requests, ["url"], size_s * 1000, slide_s * 1000, delay_ms, lateness_s * 1000)
 
 
 def page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The current counts of closed windows: ``window_end, url, cnt``."""
-    return read_batches(spark, os.path.join(folder, COUNTS)).groupBy("window_end", "url").agg(F.max("n").alias("cnt"))
+    return _current(counts_of_runs(read_batches(spark, os.path.join(folder, COUNTS)), ["url"]))
+
+
+def _current(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_end", "url").agg(F.max("n").alias("cnt"))
 
 
 def ranking_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,14 +66,19 @@ def rankings_handler(folder: str, n: int = 3) -> Callable[[DataFrame, int], None
         append_batch_once(batch, counts, batch_id)
         # The written counts are read, as the stream would count once more for its batch.
         written = spark.read.parquet(committed_attempt(spark, os.path.join(counts, run_of(batch), str(batch_id))))
-        changed = written.select("window_end").distinct().persist()
-        try:
-            first = changed.agg(F.min("window_end")).first()[0]
-            # Files of windows before the first changed one are skipped by their statistics.
-            current = page_counts(spark, folder).filter(F.col("window_end") >= F.lit(first))
-            ranked = top_n_per_window(current.join(changed, "window_end", "left_semi"), "url", n)
-            append_batch_once(ranked.withColumn("revision", F.lit(batch_id)), os.path.join(folder, RANKINGS), batch_id)
-        finally:
-            changed.unpersist()
+        closed, late = counts_of_runs(written, ["url"]), written.filter("is_late")
+        first, last = late.agg(F.min("first_end"), F.max("last_end")).first()
+        if first is None:
+            # Each page has one count in a window that closes, so there is nothing to merge.
+            current = closed.withColumnRenamed("n", "cnt")
+        else:
+            # Late requests change the last minute of windows only. Their other pages are in earlier batches.
+            changed = F.broadcast(counts_of_runs(late, ["url"]).select("window_end").distinct())
+            earlier = read_batches(spark, counts).filter((F.col("last_end") >= first) & (F.col("first_end") <= last))
+            earlier = earlier.withColumns({"first_end": F.greatest("first_end", F.lit(first)), "last_end": F.least("last_end", F.lit(last))})
+            revised = _current(counts_of_runs(earlier, ["url"]).join(changed, "window_end", "left_semi"))
+            current = revised.unionByName(closed.withColumnRenamed("n", "cnt").join(changed, "window_end", "left_anti"))
+        ranked = top_n_per_window(current, "url", n)
+        append_batch_once(ranked.withColumn("revision", F.lit(batch_id)), os.path.join(folder, RANKINGS), batch_id)
 
     return handle

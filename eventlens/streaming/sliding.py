@@ -33,7 +33,7 @@ class PaneCounts(StatefulProcessor):
     """Counts rows per key and pane, and writes window counts when the watermark reaches their ends.
 
     For ``lateness_ms`` more, rows still count, and each micro-batch that has some writes
-    the windows they changed again.
+    the windows they changed again. The column ``is_late`` then tells these from first counts.
     """
 
     def __init__(self, keys: Sequence[str], size_ms: int, slide_ms: int, lateness_ms: int):
@@ -57,12 +57,15 @@ class PaneCounts(StatefulProcessor):
         found = steps[(steps[having] > 0) & (steps["first_end"] <= steps["last_end"])]
         return found[["first_end", "last_end", "n", *self.keys]]
 
+    def _marked(self, counts: pd.DataFrame, is_late: bool) -> pd.DataFrame:
+        return counts.assign(is_late=is_late) if self.lateness_ms else counts
+
     def _advance(self, watermark_ms: int, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Write the windows that the watermark has reached the end of, then count new rows for the others."""
         k, last, by = self.panes_per_window, watermark_ms // self.slide_ms, [*self.keys, "pane"]
         held = [panes.assign(new=0) for panes in stored_table(self.panes)]
         if held:
-            yield self._counts(held[0], "n", self.closed.get()[0] + 1, last)
+            yield self._marked(self._counts(held[0], "n", self.closed.get()[0] + 1, last), False)
         added = [
             batch.assign(pane=batch["epoch_ms"] // self.slide_ms, n=1, new=1).groupby(by, as_index=False, dropna=False)[["n", "new"]].sum()
             for batch in rows
@@ -71,7 +74,7 @@ class PaneCounts(StatefulProcessor):
         # Closed windows take late rows as long as their end is at most the lateness behind.
         still = -(-(watermark_ms + 1 - self.lateness_ms) // self.slide_ms)
         if added and still <= last:
-            yield self._counts(panes, "new", still, last)
+            yield self._marked(self._counts(panes, "new", still, last), True)
         panes = panes[panes["pane"] + k + self.late_panes > last]
         store_table(self.panes, panes.drop(columns="new"))
         for timer in list(self.handle.listTimers()):
@@ -95,7 +98,7 @@ class PaneCounts(StatefulProcessor):
         pass
 
 
-def sliding_counts_stream(
+def sliding_runs_stream(
     rows: DataFrame,
     keys: Sequence[str],
     size_ms: int,
@@ -103,11 +106,11 @@ def sliding_counts_stream(
     delay_ms: int,
     lateness_ms: int = 0,
 ) -> DataFrame:
-    """Window counts: ``window_end, n`` and the text columns ``keys``.
+    """Window counts as runs of windows with the same count, for ``counts_of_runs``.
 
-    ``rows`` is a stream with ``seq``, ``ts`` and the keys. The watermark trails the
-    largest ``ts`` by ``delay_ms``. Replays count once. Without lateness, counts are
-    final; write them with ``totals_handler``.
+    ``rows`` is a stream with ``seq``, ``ts`` and the text columns ``keys``. The watermark
+    trails the largest ``ts`` by ``delay_ms``. Replays count once. With lateness,
+    ``is_late`` marks the runs of closed windows that late rows have changed.
     """
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     useful_ms = size_ms + lateness_ms
@@ -118,11 +121,25 @@ def sliding_counts_stream(
         .withColumn("key_group", F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)))
     )
     schema = "first_end long, last_end long, n long" + "".join(f", {key} string" for key in keys)
+    schema += ", is_late boolean" if lateness_ms else ""
     runs = timed.groupBy("key_group").transformWithStateInPandas(
         PaneCounts(keys, size_ms, slide_ms, lateness_ms), schema, "Append", "EventTime"
     )
-    ends = runs.select(F.explode(F.sequence("first_end", "last_end")).alias("end"), "n", *keys)
-    return ends.select(F.timestamp_millis(F.col("end") * slide_ms).alias("window_end"), "n", *keys)
+    return runs.withColumn("slide_ms", F.lit(slide_ms).cast("long"))
+
+
+def counts_of_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each window of each run: ``window_end, n`` and the keys."""
+    ends = runs.select(F.explode(F.sequence("first_end", "last_end")).alias("end"), "slide_ms", "n", *keys)
+    return ends.select(F.timestamp_millis(F.col("end") * F.col("slide_ms")).alias("window_end"), "n", *keys)
+
+
+def sliding_counts_stream(rows: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, delay_ms: int) -> DataFrame:
+    """Final window counts, to be written by ``totals_handler``: ``window_end, n`` and the text columns ``keys``.
+
+    See ``sliding_runs_stream`` for ``rows``.
+    """
+    return counts_of_runs(sliding_runs_stream(rows, keys, size_ms, slide_ms, delay_ms), keys)
 
 
 def totals_handler(sink_dir: str):
