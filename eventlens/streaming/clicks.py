@@ -7,13 +7,16 @@ clicks until the watermark passes them and releases them in
 click releases quiet keys, and one at the day's end clears its keys. The
 processor's output keeps ``ts`` as its event time, so passed clicks feed a
 watermarked window count in the same query. Released clicks are always newer
-than the previous batch's watermark, so none is late for its windows.
+than the previous batch's watermark, so none is late for its windows. A click that is
+delivered again meets its first copy among the held ones, or comes behind the
+watermark, where Spark drops it.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,9 +26,12 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from eventlens.functions.time import local_day
 from eventlens.operators.fraud import CAP, DAY_OFFSET_S, WARNING_TEXT
+from eventlens.sources.sinks import append_batch_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+COUNTS, WARNINGS = "province_counts", "warnings"
+
 RELEASED = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -71,7 +77,7 @@ class ClickCap(StatefulProcessor):
         self.held = handle.getValueState("held", "table binary")
 
     def _release(self, watermark_ms: int, fresh: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*stored_table(self.held), *fresh], ignore_index=True)
+        rows = pd.concat([*stored_table(self.held), *fresh], ignore_index=True).drop_duplicates("seq")
         is_ready = rows["epoch_s"] * 1000 <= watermark_ms
         ready, waiting = rows[is_ready].sort_values(["epoch_s", "seq"]), rows[~is_ready]
         counts = pd.concat([*stored_table(self.counts), ready[KEY].assign(n=0)]).groupby(KEY, as_index=False, dropna=False)["n"].sum()
@@ -110,7 +116,6 @@ def capped_clicks_stream(
     rows = (
         clicks.select("seq", "user_id", "ad_id", "province", "ts", F.unix_seconds("ts").alias("epoch_s"))
         .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
         .withColumn("day", F.unix_date(local_day("epoch_s", offset_s)).cast("long"))
         .withColumn("key_group", F.pmod(F.xxhash64("user_id", "ad_id", "day"), F.lit(KEY_GROUPS)))
     )
@@ -119,22 +124,46 @@ def capped_clicks_stream(
     )
 
 
-def province_counts_stream(capped: DataFrame, cap: int = CAP) -> DataFrame:
-    """Passed clicks per province per sliding hour (5 minute slide): ``window_end, province, cnt``."""
-    passed = capped.filter(F.col("click_no") <= cap)
-    counts = passed.groupBy(F.window("ts", "1 hour", "5 minutes").alias("window"), "province").agg(
-        F.count(F.lit(1)).alias("cnt")
+def click_results_stream(capped: DataFrame, cap: int = CAP) -> DataFrame:
+    """Province counts of closed windows and the warnings in one stream, for ``click_tables_handler``.
+
+    Clicks are numbered once for both. A warning is a group of its own in the first window that holds
+    it, so it comes at most five minutes of event time after its click was numbered.
+    """
+    warning = F.when(F.col("click_no") == cap + 1, F.struct("user_id", "ad_id", "seq", F.unix_seconds("ts").alias("s")))
+    in_windows = capped.filter(F.col("click_no") <= cap + 1).select(
+        F.window("ts", "1 hour", "5 minutes").alias("window"), "province", warning.alias("warning")
     )
-    return counts.select(F.col("window.end").alias("window_end"), "province", "cnt")
+    is_first = F.unix_seconds("window.end") <= F.col("warning.s") + 300
+    return in_windows.filter(F.col("warning").isNull() | is_first).groupBy("window", "province", "warning").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def province_counts(results: DataFrame) -> DataFrame:
+    """Passed clicks per province per sliding hour (5 minute slide): ``window_end, province, cnt``."""
+    return results.filter(F.col("warning").isNull()).select(F.col("window.end").alias("window_end"), "province", "cnt")
 
 
-def warnings_stream(capped: DataFrame, cap: int = CAP) -> DataFrame:
+def warnings(results: DataFrame, cap: int = CAP) -> DataFrame:
     """The side output: one warning per key and day, at click ``cap + 1``."""
-    return capped.filter(F.col("click_no") == cap + 1).select(
+    return results.filter(F.col("warning").isNotNull()).select("warning.*").select(
         "user_id",
         "ad_id",
-        F.to_date(F.timestamp_seconds(F.unix_seconds("ts") + F.lit(DAY_OFFSET_S))).alias("local_day"),
-        F.col("ts").alias("warn_ts"),
+        F.to_date(F.timestamp_seconds(F.col("s") + F.lit(DAY_OFFSET_S))).alias("local_day"),
+        F.timestamp_seconds("s").alias("warn_ts"),
         F.col("seq").alias("warn_seq"),
         F.format_string(WARNING_TEXT, F.lit(cap)).alias("message"),
     )
+
+
+def click_tables_handler(folder: str, cap: int = CAP) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that appends counts and warnings to tables of their own, once per batch."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            append_batch_once(province_counts(batch), os.path.join(folder, COUNTS), batch_id)
+            append_batch_once(warnings(batch, cap), os.path.join(folder, WARNINGS), batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
