@@ -1,9 +1,9 @@
 """Streams on which every event gets one outcome: payments and receipts, and orders.
 
-Both jobs scan the events of a key in time order with a few events left open, and a
+Both jobs take the events of a key in time order with a few events left open, and a
 later event or the passing of time decides what becomes of those. Rows reach a stream
 in another order, so a key's rows are held until the watermark has passed them. They
-are then scanned in order, and a timer wakes the key for rows that are still held
+are then taken in order, and a timer wakes the key for rows that are still held
 and for events whose time runs out. Only held rows and open events are kept.
 
 Each outcome is written to its own table, once, also after restarts.
@@ -16,6 +16,7 @@ from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from eventlens.operators.filters import is_valid_payment
 from eventlens.sources.sinks import append_batch_once, folder_names, read_batches
-from eventlens.streaming.clicks import ROCKSDB
+from eventlens.streaming.clicks import ROCKSDB, store_table, stored_table
 
 SAFE_DELAY = "6 hours"
 
@@ -100,7 +101,7 @@ class InTimeOrder(StatefulProcessor):
         pass
 
 
-def _outcomes(events: DataFrame, processor: InTimeOrder, schema: str) -> DataFrame:
+def _outcomes(events: DataFrame, processor: StatefulProcessor, schema: str) -> DataFrame:
     groups = events.withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))).groupBy("key_group")
     return groups.transformWithStateInPandas(processor, schema, "Append", "EventTime")
 
@@ -128,25 +129,55 @@ class Reconciliation(InTimeOrder):
         return [("matched", key, pay.seq, receipt.seq, pay.s, receipt.s)], []
 
 
-class OrderStatus(InTimeOrder):
-    """Finds the first pay after each create of an order, and whether it comes in time."""
+class OrderStatus(StatefulProcessor):
+    """Finds the first pay after each create of an order, and whether it comes in time.
+
+    Nothing but the first later pay matters to a create, so all orders of a group are decided at once on columns.
+    """
 
     columns = ("order_id", "create_seq", "create_s", "status", "pay_seq", "pay_s", "tx_id")
 
     def __init__(self, within_s: int):
         self.reach_s = within_s - 1
 
-    def expire(self, key, event):
-        return int(key), event.seq, event.s, "timeout", None, None, None
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        # Events that the watermark hasn't passed, and open creates.
+        self.events = handle.getValueState("events", "table binary")
+
+    def _decide(self, watermark_ms: int, new: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fresh = [batch[["key", "s", "seq", "kind", "tx_id"]].astype({"key": "int64"}) for batch in new]
+        events = pd.concat([*stored_table(self.events), *fresh], ignore_index=True).drop_duplicates("seq")
+        events = events.sort_values(["key", "s", "seq"], ignore_index=True)
+        key, s, is_pay = events["key"].to_numpy(), events["s"].to_numpy(), (events["kind"] == "pay").to_numpy()
+        place, n, is_past = np.arange(len(events)), len(events), s * 1000 <= watermark_ms
+        next_pay = np.minimum.accumulate(np.where(is_pay, place, n)[::-1])[::-1]
+        pay = np.minimum(next_pay, n - 1)
+        is_met = ~is_pay & (next_pay < n) & (key[pay] == key) & is_past[pay]
+        is_paid = is_met & (s[pay] - s <= self.reach_s)
+        is_decided = is_met | (~is_pay & ((s + self.reach_s) * 1000 <= watermark_ms))
+        is_kept = np.where(is_pay, ~is_past, ~is_decided)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        store_table(self.events, events[is_kept])
+        if is_kept.any():
+            self.handle.registerTimer(1000 * int(np.where(is_past, s + self.reach_s, s)[is_kept].min()))
+        if is_decided.any():
+            creates, pays = events[is_decided], events.iloc[pay[is_decided]].reset_index(drop=True)
+            paid = is_paid[is_decided]
+            found = [creates["key"], creates["seq"], creates["s"], np.where(paid, "paid", "timeout")]
+            found += [pays[name].astype(object).where(paid, None) for name in ("seq", "s", "tx_id")]
+            yield pd.DataFrame({name: np.asarray(values, dtype=object) for name, values in zip(self.columns, found, strict=True)})
 
-    def meet(self, key, waiting, event):
-        if event.kind != "pay":
-            return [], [*waiting, event]
-        return [
-            (int(key), create.seq, create.s, "paid", event.seq, event.s, event.tx_id)
-            if event.s - create.s <= self.reach_s else self.expire(key, create)
-            for create in waiting
-        ], []
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        yield from self._decide(timerValues.getCurrentWatermarkInMs(), rows)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.events.exists():
+            yield from self._decide(timerValues.getCurrentWatermarkInMs(), ())
+
+    def close(self) -> None:
+        pass
 
 
 def reconciliation_stream(orders: DataFrame, receipts: DataFrame, wait_s: int = 5, delay: str = SAFE_DELAY) -> DataFrame:
@@ -179,7 +210,7 @@ def order_status_stream(orders: DataFrame, within_s: int = 900, delay: str = SAF
     """Paid and timed-out orders of a stream, with the rules of the batch job ``order_payment_status``."""
     orders.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     events = orders.filter(F.col("event_type").isin("create", "pay")).select(
-        F.col("order_id").cast("string").alias("key"), "ts", F.unix_seconds("ts").alias("s"), F.lit(0).alias("rank"), "seq", F.col("event_type").alias("kind"), "tx_id"
+        F.col("order_id").alias("key"), "ts", F.unix_seconds("ts").alias("s"), "seq", F.col("event_type").alias("kind"), "tx_id"
     )
     schema = "order_id long, create_seq long, create_s long, status string, pay_seq long, pay_s long, tx_id string"
     found = _outcomes(events.withWatermark("ts", delay), OrderStatus(within_s), schema)

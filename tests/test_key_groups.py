@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 
 from eventlens.streaming.clicks import ClickCap
@@ -77,6 +79,24 @@ def test_orders_of_a_group_are_decided_apart():
     assert found == [(2, 2, 100, "paid", 3, 160, "t2"), (1, 1, 100, "timeout", None, None, None)]
 
 
+def test_more_orders_take_no_more_calls():
+    """A group's orders are decided on columns, not one after another."""
+
+    def calls(n: int) -> int:
+        made = []
+        rows = [(str(i), 100 + pay, 0, 2 * i + pay, "pay" if pay else "create", "t") for i in range(n) for pay in (0, 1)]
+        sys.setprofile(lambda frame, event, arg: made.append(1) if event == "call" else None)
+        try:
+            found = outputs(OrderStatus(900), ["key", "s", "rank", "seq", "kind", "tx_id"], [(50_000, rows), (200_000, [])])
+        finally:
+            sys.setprofile(None)
+        assert [row[3] for row in found] == ["paid"] * n
+        return len(made)
+
+    calls(10)
+    assert calls(2000) < 2 * calls(10) + 2000  # the test itself takes a call per row or less
+
+
 def test_clicks_of_a_group_are_numbered_per_key():
     columns = ["seq", "user_id", "ad_id", "day", "province", "epoch_s"]
     first = [(1, 7, 1, 0, "north", 50), (2, 8, 1, 0, None, 40), (3, 7, 1, 0, "north", 30)]
