@@ -67,12 +67,27 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(ranked, new_run_dir(spark, "hot_items"))
 
 
+# A view adds one to the window ends from the next slide on, and takes it back after the last window that
+# holds it. A running sum of these changes is the count of every end, without a copy of a view for each window.
 HOT_ITEMS_STATEMENT = """
-WITH counts AS (
-  SELECT window(ts, '{size}', '{slide}').end AS window_end, item_id, count(*) AS cnt
+WITH slides AS (
+  SELECT item_id, unix_seconds(window(ts, '{slide} seconds').end) AS end_s, count(*) AS n
   FROM {view}
   WHERE behavior = 'pv'
-  GROUP BY window(ts, '{size}', '{slide}'), item_id
+  GROUP BY item_id, window(ts, '{slide} seconds')
+), changes AS (
+  SELECT item_id, change.end_s, sum(change.n) AS n
+  FROM slides LATERAL VIEW explode(array(
+    named_struct('end_s', end_s, 'n', n), named_struct('end_s', end_s + {size}, 'n', -n))) AS change
+  GROUP BY item_id, change.end_s
+), runs AS (
+  SELECT item_id, end_s, sum(n) OVER by_time AS cnt, lead(end_s) OVER by_time AS next_s
+  FROM changes
+  WINDOW by_time AS (PARTITION BY item_id ORDER BY end_s)
+), counts AS (
+  SELECT timestamp_seconds(at_s) AS window_end, item_id, cnt
+  FROM runs LATERAL VIEW explode(sequence(end_s, next_s - {slide}, {slide})) AS at_s
+  WHERE cnt > 0
 ), ranked AS (
   SELECT window_end, item_id, cnt,
          row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS rank
@@ -86,7 +101,7 @@ def hot_items_sql(spark: SparkSession, base_dir: str, view: str = "behavior_even
     """Hot items as one SQL statement over a registered view of the feed."""
     b = _behavior(spark, base_dir)
     register_view(deliveries(b.select("seq", "item_id", "behavior", "ts")), view)
-    return spark.sql(HOT_ITEMS_STATEMENT.format(view=view, size="1 hour", slide="5 minutes", n=n))
+    return spark.sql(HOT_ITEMS_STATEMENT.format(view=view, size=HOUR, slide=5 * MINUTE, n=n))
 
 
 def hot_items_table(spark: SparkSession, base_dir: str, view: str = "item_window_counts", n: int = 5) -> DataFrame:

@@ -48,3 +48,9 @@ def test_approx_visitors_within_bound(spark, sf001):
         est = got.loc[end, "uv_approx"]
         allowed = max(0.05 * row.uv, 3 if row.uv < 1000 else 0)
         assert abs(est - row.uv) <= allowed, (end, est, row.uv)
+
+
+def test_statement_copies_no_view_into_each_of_its_windows(spark, sf0001):
+    """Spark expands a row into twelve for a sliding hour; the views are counted per slide instead."""
+    plan = traffic.hot_items_sql(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
