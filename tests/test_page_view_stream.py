@@ -6,7 +6,7 @@ import os
 
 from eventlens.session import new_run_dir
 from eventlens.sources.feeds import SCHEMAS
-from eventlens.streaming.jobs import hourly_page_views_stream, read_feed_stream, start_append
+from eventlens.streaming.jobs import hourly_page_views_stream, read_feed_stream, start_append, start_batches
 
 
 def test_each_view_counts_once_and_takes_little_state(spark):
@@ -25,3 +25,17 @@ def test_each_view_counts_once_and_takes_little_state(spark):
     found = {row.window_end.timestamp(): row.pv for row in spark.read.parquet(sink).collect()}
     assert found == {3600: 1201, 7200: 800}
     assert 0 < max(kept) < 10
+
+
+def test_handler_of_a_stream_without_state_keeps_the_partitions(spark):
+    run, found, name = new_run_dir(spark, "test-stream"), [], "spark.sql.shuffle.partitions"
+    spark.createDataFrame([(1, 1, 1, 1, "pv", 1)], SCHEMAS["user_behavior"]).write.parquet(os.path.join(run, "source"))
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        views = read_feed_stream(spark, os.path.join(run, "source"), "user_behavior")
+        handle = lambda batch, number: found.append(batch.sparkSession.conf.get(name))
+        start_batches(views, handle, os.path.join(run, "checkpoint"), has_state=False).awaitTermination()
+    finally:
+        spark.conf.set(name, usual)
+    assert found == ["500"]
