@@ -36,11 +36,28 @@ def revised_page_counts_stream(
 
 def page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The current counts of closed windows: ``window_end, url, cnt``."""
-    return _current(counts_of_runs(read_batches(spark, os.path.join(folder, COUNTS)), ["url"]))
+    return _current(_counts(read_batches(spark, os.path.join(folder, COUNTS))))
+
+
+def _as_runs(counts: DataFrame) -> DataFrame:
+    """Counts of single windows as runs of one window; runs stay as they are."""
+    if "window_end" not in counts.columns:
+        return counts
+    end = F.unix_millis("window_end")
+    return counts.select(
+        end.alias("first_end"), end.alias("last_end"), "n", "share", "url", F.lit(True).alias("is_late"), F.lit(1).cast("long").alias("slide_ms")
+    )
+
+
+def _counts(runs: DataFrame) -> DataFrame:
+    return counts_of_runs(runs, [key for key in ("url", "share") if key in runs.columns])
 
 
 def _current(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_end", "url").agg(F.max("n").alias("cnt"))
+    if "share" not in counts.columns:
+        return counts.groupBy("window_end", "url").agg(F.max("n").alias("cnt"))
+    shares = counts.groupBy("window_end", "url", "share").agg(F.max("n").alias("n"))
+    return shares.groupBy("window_end", "url").agg(F.sum("n").alias("cnt"))
 
 
 def ranking_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +74,14 @@ def current_rankings(spark: SparkSession, folder: str) -> DataFrame:
 def rankings_handler(folder: str, n: int = 3) -> Callable[[DataFrame, int], None]:
     """A micro-batch handler that adds changed counts and the new rankings of their windows, once per batch.
 
-    Takes ``revised_page_counts_stream``. A folder belongs to one streaming query; the
-    micro-batch's number is the revision.
+    Takes ``revised_page_counts_stream``, or counts of single windows as ``window_end, n, share, url``,
+    where a page's requests are counted in shares that add up. A folder belongs to one
+    streaming query; the micro-batch's number is the revision.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, counts = batch.sparkSession, os.path.join(folder, COUNTS)
-        append_batch_once(batch, counts, batch_id)
+        append_batch_once(_as_runs(batch), counts, batch_id)
         # The written counts are read, as the stream would count once more for its batch.
         written = spark.read.parquet(committed_attempt(spark, os.path.join(counts, run_of(batch), str(batch_id))))
         closed, late = counts_of_runs(written, ["url"]), written.filter("is_late")
@@ -76,7 +94,7 @@ def rankings_handler(folder: str, n: int = 3) -> Callable[[DataFrame, int], None
             changed = F.broadcast(counts_of_runs(late, ["url"]).select("window_end").distinct())
             earlier = read_batches(spark, counts).filter((F.col("last_end") >= first) & (F.col("first_end") <= last))
             earlier = earlier.withColumns({"first_end": F.greatest("first_end", F.lit(first)), "last_end": F.least("last_end", F.lit(last))})
-            revised = _current(counts_of_runs(earlier, ["url"]).join(changed, "window_end", "left_semi"))
+            revised = _current(_counts(earlier).join(changed, "window_end", "left_semi"))
             current = revised.unionByName(closed.withColumnRenamed("n", "cnt").join(changed, "window_end", "left_anti"))
         ranked = top_n_per_window(current, "url", n)
         append_batch_once(ranked.withColumn("revision", F.lit(batch_id)), os.path.join(folder, RANKINGS), batch_id)
